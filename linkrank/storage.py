@@ -3,9 +3,10 @@
 Iterative jobs cut their lineage every round.  On a cluster that state must
 live on shared storage so that a lost executor costs a recomputation of one
 round, not of the whole job; the cluster names that storage in
-``spark.checkpoint.dir``.  Nothing here ever falls back to a machine-local
-folder: a job that needs durable state and finds no checkpoint directory
-fails with a clear message.
+``spark.checkpoint.dir``.  When that is unset, state goes to a
+``_checkpoints`` folder inside the session's table warehouse
+(``spark.sql.warehouse.dir``), the other location a cluster points at shared
+storage.  Nothing here picks a temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
     if not found:
-        raise MissingCheckpointDir(
-            "set spark.checkpoint.dir to a folder on shared storage; iterative "
-            "jobs keep each round's state there"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise MissingCheckpointDir(
+                "set spark.checkpoint.dir to a folder on shared storage; iterative "
+                "jobs keep each round's state there"
+            )
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
