@@ -32,11 +32,12 @@ WHITESPACE_CLASS = (
 # One or more of them, as a Java regular expression.
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
-# The same class for RE2-based engines (DuckDB), used by reference SQL.
-WHITESPACE_RUN_RE2 = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+# The same characters for RE2-based engines (DuckDB), used by reference SQL.
+WHITESPACE_CHARS_RE2 = (
+    r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
+WHITESPACE_RUN_RE2 = "[" + WHITESPACE_CHARS_RE2 + "]+"
 
 
 def tokens(value: Column | str = "value") -> Column:

@@ -28,20 +28,22 @@ from linkrank.storage import scratch_path
 # Reference SQL building blocks (DuckDB dialect).
 
 # Lines split into tokens, the raw (src, predicate, dst) triples and the
-# distinct links E with their out-degrees.
-LINK_CTES_SQL = f"""
-tok AS (SELECT regexp_split_to_array(value, '{WHITESPACE_RUN_RE2}') AS t FROM triple_lines),
+# distinct links.
+TOKEN_CTES_SQL = (
+    "tok AS (SELECT regexp_split_to_array(value, '"
+    + WHITESPACE_RUN_RE2
+    + """') AS t FROM triple_lines),
 raw AS (SELECT t[1] AS src, t[2] AS predicate, t[3] AS dst FROM tok),
-links AS (SELECT DISTINCT src, dst FROM raw),
+links AS (SELECT DISTINCT src, dst FROM raw)"""
+)
+# Out-degrees and links with their source's out-degree, over `links`.
+GRAPH_CTES_SQL = """
 deg AS (SELECT src, count(*) AS out_degree FROM links GROUP BY src),
 e AS (SELECT links.src, links.dst, deg.out_degree FROM links JOIN deg USING (src))
 """
-
-# Ranks after every round up to {rounds}: r(i, url, rank).
-RANK_ROUNDS_SQL = (
-    "WITH RECURSIVE "
-    + LINK_CTES_SQL
-    + """,
+LINK_CTES_SQL = TOKEN_CTES_SQL + "," + GRAPH_CTES_SQL
+# Ranks after every round up to {rounds}: r(i, url, rank), from deg and e.
+RECURSION_SQL = """,
 r(i, url, rank) AS (
   SELECT 0, src, CAST(1.0 AS DOUBLE) FROM deg
   UNION ALL
@@ -49,7 +51,7 @@ r(i, url, rank) AS (
   FROM r JOIN e ON e.src = r.url WHERE r.i < {rounds} GROUP BY r.i, e.dst
 )
 """
-)
+RANK_ROUNDS_SQL = "WITH RECURSIVE " + LINK_CTES_SQL + RECURSION_SQL
 
 EXTRACT_LINKS_SQL = "WITH " + LINK_CTES_SQL + "SELECT src, dst FROM raw"
 DISTINCT_LINKS_SQL = "WITH " + LINK_CTES_SQL + "SELECT src, dst FROM links"
