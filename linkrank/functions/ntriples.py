@@ -9,23 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkrank.functions.tokens import WHITESPACE_CLASS, WHITESPACE_RUN
+from linkrank.functions.tokens import WHITESPACE_CHARS, WHITESPACE_RUN
 
 # Characters that may not appear inside <...>: whitespace, '<' and '>'.
-_NOT_IN_IRI = "[^<>" + WHITESPACE_CLASS[1:-1] + "]"
+_NOT_IN_IRI = "[^<>" + WHITESPACE_CHARS + "]"
 IRI = "<" + _NOT_IN_IRI + "*>"
 BLANK_NODE = "_:" + _NOT_IN_IRI + "+"
 _NODE = "(?:" + IRI + "|" + BLANK_NODE + ")"
 
 # A well-formed link line: <S> <P> <O> . with single spaces (\z: true end).
-GOOD_TRIPLE = "^" + _NODE + " " + IRI + " " + _NODE + r" \.\z"
+GOOD_TRIPLE = "(?U)^" + _NODE + " " + IRI + " " + _NODE + r" \.\z"
 
 # The predicate of label lines.
 LABEL_PREDICATE = "<http://kb.example/ontology/label>"
 
 # A label-shaped line: <S> <P> "L"@tag . or <S> <P> "L" . with single spaces.
 # Groups: 1 subject, 2 predicate, 3 literal body (still escaped), 4 tag.
-LABEL_LINE = "^(" + IRI + ") (" + IRI + r') "((?:[^"\\]|\\(?s:.))*)"(?:@([A-Za-z0-9-]+))? \.\z'
+LABEL_LINE = "(?U)^(" + IRI + ") (" + IRI + r') "((?:[^"\\]|\\(?s:.))*)"(?:@([A-Za-z0-9-]+))? \.\z'
 
 # Tokens of an escaped literal body: a run of \uXXXX escapes, any other
 # backslash escape, or a stretch of plain text.
@@ -34,12 +34,13 @@ _LITERAL_TOKEN = r"(?:\\u[0-9A-Fa-f]{4})+|\\(?s:.)|[^\\]+"
 
 def strip_one_cr(value: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
+    return F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
 def trim_ws(text: Column) -> Column:
     """``text`` without leading and trailing whitespace (the tokeniser's set)."""
-    return F.regexp_replace(text, "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + r"\z", "")
+    run = "[" + WHITESPACE_CHARS + "]+"
+    return F.regexp_replace(text, "(?U)^" + run + "|" + run + r"\z", "")
 
 
 def collapse_ws(text: Column) -> Column:

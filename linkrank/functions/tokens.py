@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 #   U+202F          narrow no-break space
 #   U+205F          medium mathematical space
 #   U+3000          ideographic space
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-)
+# In Java's Unicode mode ``\s`` is the White_Space property; the class below
+# adds the four separators.  Use it inside a character class of a pattern
+# that starts with ``(?U)``.
+WHITESPACE_CHARS = r"\s\x1C-\x1F"
 # One or more of them, as a Java regular expression.
-WHITESPACE_RUN = WHITESPACE_CLASS + "+"
+WHITESPACE_RUN = "(?U)[" + WHITESPACE_CHARS + "]+"
 
 # The same characters for RE2-based engines (DuckDB), used by reference SQL.
 WHITESPACE_CHARS_RE2 = (

@@ -25,8 +25,9 @@ the data, so that broadcast is safe.
 Layouts (``layout`` argument):
 
 ``None``, ``"none"`` or ``"balanced"``
-    The default: links on ``src`` over ``spark.sql.shuffle.partitions``
-    partitions, heavy sources spread out as above.
+    The default: links on ``src``, heavy sources spread out as above, over
+    one partition per ``LINKS_PER_PARTITION`` links - at least the cluster's
+    default parallelism, at most ``spark.sql.shuffle.partitions``.
 ``"url"``
     Links hash-partitioned on the source url, default partition count, laid
     out once and reused by every round.  Nothing is spread out.
@@ -62,6 +63,8 @@ _KEY_SHARE_OF_PARTITION = 0.5
 # Sources with at most this many links are never spread out: it only pays
 # for sources that would otherwise dominate a task.
 _MIN_LINKS_PER_KEY = 10_000
+# Links per partition the balanced layout aims at (about 200 MB of rows).
+LINKS_PER_PARTITION = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -125,14 +128,18 @@ def prepare_graph(
     """Deduplicate ``links`` (``src, dst``) and lay them out for ranking."""
     spark = links.sparkSession
     kind = _layout_name(layout)
-    if kind == "fixed":
-        partitions = int(layout)  # type: ignore[arg-type]
-    elif partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    pairs = distinct_links(links)
+    pairs = durable(distinct_links(links))
     degrees = durable(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if kind == "fixed" and isinstance(layout, int):
+        partitions = layout
+    elif partitions is None and kind == "url":
+        partitions = configured
+    elif partitions is None:
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / LINKS_PER_PARTITION))
+        partitions = min(configured, wanted)
     with_degree = durable(pairs.join(degrees, "src").select("src", "dst", "out_degree"))
 
     heavy = None
@@ -159,7 +166,7 @@ def prepare_graph(
             ordinary = with_degree.join(F.broadcast(heavy), is_heavy, "left_anti")
             spread = with_degree.join(F.broadcast(heavy), is_heavy, "left_semi")
             heavy_edges = durable(spread.repartition(partitions, "src", "dst"))
-        edges = durable(ordinary.repartition(partitions, "src").sortWithinPartitions("src"))
+        edges = durable(ordinary.repartition(partitions, "src"))
     return RankGraph(edges, heavy_edges, heavy, degrees, partitions, kind, total)
 
 
@@ -171,7 +178,9 @@ def seed(graph: RankGraph) -> DataFrame:
 
 
 def _shares(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    return edges.join(ranks, edges["src"] == ranks["url"]).select(
+    # Build a hash table of the ranks in each partition and stream the links
+    # through it: no per-round sort of either side.
+    return edges.join(ranks.hint("shuffle_hash"), edges["src"] == ranks["url"]).select(
         "dst", (F.col("rank") / F.col("out_degree")).alias("share")
     )
 
@@ -183,7 +192,10 @@ def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, base: flo
     shares = _shares(graph.edges, ranks)
     if graph.heavy is not None and graph.heavy_edges is not None:
         heavy_ranks = ranks.join(F.broadcast(graph.heavy), "url", "left_semi")
-        shares = shares.unionByName(_shares(graph.heavy_edges, F.broadcast(heavy_ranks)))
+        heavy_shares = graph.heavy_edges.join(
+            F.broadcast(heavy_ranks), graph.heavy_edges["src"] == heavy_ranks["url"]
+        ).select("dst", (F.col("rank") / F.col("out_degree")).alias("share"))
+        shares = shares.unionByName(heavy_shares)
     summed = shares.groupBy("dst").agg(F.sum("share").alias("contrib"))
     return summed.select(
         F.col("dst").alias("url"), (F.col("contrib") * damping + base).alias("rank")
