@@ -16,7 +16,7 @@ from linkrank.operators import labels as LB
 from linkrank.operators import quality as Q
 from linkrank.operators import sketches as SK
 from linkrank.operators.links import extract_links
-from linkrank.plans.graph_queries import GRAPH_CTES_SQL, RECURSION_SQL, TOKEN_CTES_SQL
+from linkrank.plans.graph_queries import GRAPH_CTES_SQL, LINK_CTES_SQL, RECURSION_SQL, TOKEN_CTES_SQL
 from linkrank.plans.montecarlo import monte_carlo_rank as _monte_carlo
 from linkrank.plans.pagerank import pagerank
 from linkrank.sources.tables import dump_files, label_lines, link_events, triple_lines
@@ -149,6 +149,95 @@ FROM b FULL OUTER JOIN a ON a.dst = b.dst WHERE coalesce(a.n, 0) <> coalesce(b.n
 """
 
 
+# Label lines: shape, parts, decoded literal and trimmed label.
+_RE2_LABEL_LINE = (
+    "^(" + _RE2_IRI + ") (" + _RE2_IRI + r') "((?:[^"\\]|\\[\s\S])*)"(?:@([A-Za-z0-9-]+))? \.$'
+)
+LABEL_CTES_SQL = (
+    """
+lab AS (
+  SELECT source_file, line_no, value, regexp_full_match(value, '"""
+    + _RE2_LABEL_LINE
+    + """') AS shaped,
+         regexp_extract(value, '"""
+    + _RE2_LABEL_LINE
+    + """', ['s', 'p', 'body', 'tag']) AS m
+  FROM label_lines),
+dec AS (
+  SELECT *, m.s AS url, m.p AS predicate, nullif(m.tag, '') AS tag, lower(m.tag) AS lang,
+    coalesce(list_aggregate(list_transform(
+      regexp_extract_all(m.body, '(?:\\\\u[0-9A-Fa-f]{4})+|\\\\[\\s\\S]|[^\\\\]+'),
+      lambda t: CASE
+        WHEN starts_with(t, '\\u') THEN list_aggregate(list_transform(
+          regexp_extract_all(t, '[0-9A-Fa-f]{4}'), lambda h: chr(('0x' || h)::INTEGER)), 'string_agg', '')
+        WHEN t = '\\"' THEN '"' WHEN t = '\\\\' THEN '\\' ELSE t END), 'string_agg', ''), '') AS label
+  FROM lab),
+labels AS (
+  SELECT url, lang, label, regexp_replace(label, '^"""
+    + _WS
+    + "|"
+    + _WS
+    + """$', '', 'g') AS trimmed
+  FROM dec WHERE shaped AND predicate = '<http://kb.example/ontology/label>'),
+named AS (SELECT DISTINCT url, lang, trimmed AS label FROM labels WHERE trimmed <> '')
+"""
+)
+
+PARSE_LABEL_LINES_SQL = (
+    "WITH " + LABEL_CTES_SQL + "SELECT DISTINCT url, coalesce(lang, '') AS lang, label FROM labels"
+)
+CONFLICTING_LABELS_SQL = "WITH " + LABEL_CTES_SQL + """
+SELECT url, coalesce(lang, '') AS lang, count(*) AS labels FROM named GROUP BY url, lang HAVING count(*) >= 2
+"""
+VALIDATE_LABEL_LINES_SQL = "WITH " + LABEL_CTES_SQL + """
+SELECT source_file, line_no, reason IS NULL AS good, reason FROM (
+  SELECT source_file, line_no, CASE
+    WHEN starts_with(value, '#') THEN 'comment'
+    WHEN shaped AND predicate <> '<http://kb.example/ontology/label>' THEN 'predicate'
+    WHEN shaped AND regexp_replace(label, '^""" + _WS + "|" + _WS + """$', '', 'g') = '' THEN 'empty'
+    WHEN shaped AND tag IS NULL THEN 'no_lang'
+    WHEN NOT shaped THEN 'shape' END AS reason
+  FROM dec)
+"""
+_RANKS10_SQL = "WITH RECURSIVE " + LINK_CTES_SQL + RECURSION_SQL.replace("{rounds}", "10") + """,
+ranks AS (SELECT url, rank FROM r WHERE i = 10),
+top AS (SELECT row_number() OVER (ORDER BY rank DESC, url) AS position, url, rank FROM ranks),"""
+LABEL_COVERAGE_SQL = _RANKS10_SQL + LABEL_CTES_SQL + """,
+langs AS (SELECT unnest(['en', 'fr', 'de', 'ja', 'ru']) AS lang),
+n AS (SELECT count(*) AS ranked FROM ranks),
+hit AS (SELECT lang, count(DISTINCT url) AS labelled FROM named WHERE url IN (SELECT url FROM ranks) GROUP BY lang)
+SELECT langs.lang, n.ranked, coalesce(hit.labelled, 0) AS labelled,
+       CASE WHEN n.ranked > 0 THEN coalesce(hit.labelled, 0) / n.ranked END AS share
+FROM langs CROSS JOIN n LEFT JOIN hit ON hit.lang = langs.lang
+"""
+UNLABELLED_TOP_PAGES_SQL = _RANKS10_SQL + LABEL_CTES_SQL + """
+SELECT CAST(position AS INTEGER) AS position, url, rank FROM top
+WHERE position <= 1000 AND url NOT IN (SELECT url FROM named)
+"""
+TOP_PAGES_WITH_LABELS_SQL = _RANKS10_SQL + LABEL_CTES_SQL + """
+SELECT CAST(position AS INTEGER) AS position, top.url, rank,
+       (SELECT min(label) FROM named WHERE named.url = top.url AND named.lang = 'en') AS label
+FROM top WHERE position <= 100
+"""
+APPROX_TOP_IN_DEGREE_SQL = "WITH " + LINK_CTES_SQL + """
+SELECT dst AS url, count(*) AS in_degree_estimate FROM links GROUP BY dst ORDER BY 2 DESC, 1 LIMIT 20
+"""
+SCANNED_LINES_SQL = """
+SELECT CASE WHEN suffix(value, chr(13)) THEN value[1:-2] ELSE value END AS value FROM triple_lines
+"""
+RANK_UNTIL_STABLE_SQL = "WITH RECURSIVE " + LINK_CTES_SQL + RECURSION_SQL.replace("{rounds}", "100") + """,
+cmp AS (
+  SELECT coalesce(b.i, a.i + 1) AS k,
+         count(*) FILTER (WHERE a.url IS NULL OR b.url IS NULL) AS changed,
+         max(abs(a.rank - b.rank)) AS delta
+  FROM r a FULL OUTER JOIN r b ON b.i = a.i + 1 AND a.url = b.url
+  WHERE coalesce(b.i, a.i + 1) BETWEEN 1 AND 100
+  GROUP BY 1),
+kk AS (SELECT coalesce(min(k), 100) AS k FROM cmp WHERE changed = 0 AND coalesce(delta, 0) <= 1e-6)
+SELECT url, rank, CAST(kk.k AS INTEGER) AS rounds FROM r JOIN kk ON r.i = kk.k
+"""
+
+
 # ---------------------------------------------------------------------------
 # Queries.
 
