@@ -360,7 +360,7 @@ def file_line_profile(spark: SparkSession, folder: str) -> DataFrame:
 def write_ranking_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 3-round ranking as one ordered text file and read it back."""
     out = scratch_path(spark, "ranking")
-    TXT.write_ranking_text(_ranks(spark, folder, 3), out, mode="overwrite")
+    TXT.write_ranking_text(_ranks(spark, folder, 3), out)
     return TXT.read_ranking_text(spark, out)
 
 

@@ -22,7 +22,6 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.operators.links import distinct_links, extract_links
@@ -61,7 +60,11 @@ def rank_link_dump(
     layout: Layout = None,
     mode: str = "overwrite",
 ) -> RankRun:
-    """Dump text in, ordered ranking text out, top page reported."""
+    """Dump text in, ordered ranking text out, top page reported.
+
+    The ranking replaces earlier output at ``output_path``, as a rerun of
+    the job should; pass ``mode="errorifexists"`` to refuse instead.
+    """
     start = time.monotonic()
     ranks = rank_lines(scan_text_lines(spark, input_path), rounds, layout)
     write_ranking_text(ranks, output_path, mode=mode)
@@ -75,22 +78,29 @@ def rank_link_dump_summary(
     output_path: str,
     rounds: int = 3,
     layout: Layout = None,
+    mode: str = "overwrite",
 ) -> RankRun:
-    """Dump text in, two-line summary of the top page and the time out."""
+    """Dump text in, two-line summary of the top page and the time out.
+
+    Like :func:`rank_link_dump`, the summary replaces earlier output at
+    ``output_path`` unless another save ``mode`` is given.
+    """
     start = time.monotonic()
     ranks = rank_lines(scan_text_lines(spark, input_path), rounds, layout)
     top = max_rank_entity(ranks).first()
     seconds = time.monotonic() - start
-    write_top_summary(ranks, seconds, output_path)
+    write_top_summary(ranks, seconds, output_path, mode=mode)
     return RankRun(ranks, top, seconds)
 
 
-def write_links_table(lines: DataFrame, path: str) -> DataFrame:
+def write_links_table(lines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write the distinct links of ``lines`` as Parquet, replacing earlier output.
 
-    Returns the table as read back from ``path``.
+    A rerun on the same dump replaces the table with identical rows; pass
+    ``mode="errorifexists"`` to refuse an existing table instead.  Returns
+    the table as read back from ``path``.
     """
-    distinct_links(extract_links(lines)).write.mode("overwrite").parquet(path)
+    distinct_links(extract_links(lines)).write.mode(mode).parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

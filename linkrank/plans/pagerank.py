@@ -34,11 +34,13 @@ Layouts (``layout`` argument):
 an ``int`` n
     Links and ranks both hash-partitioned into ``n`` partitions by url.
 
-Adaptive query execution stays on for the one-off preparation, where its
-skew-join handling splits the join of links with their out-degrees.  It is
-paused while the layout and the rounds run: a checkpoint written by an
-adaptive plan forgets its hash partitioning, which would cost a shuffle of
-all links in every round.
+Adaptive query execution is paused while the layout is written and the
+rounds run: a checkpoint written by an adaptive plan forgets its hash
+partitioning, which would cost a shuffle of all links in every round.  The
+layout's join of links with their out-degrees needs no adaptive skew
+handling, because heavy sources are split off before it.  Only the final
+layout is written to shared storage; the deduplicated links it is built from
+are cached for the duration of the preparation.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,7 +131,8 @@ def prepare_graph(
     """Deduplicate ``links`` (``src, dst``) and lay them out for ranking."""
     spark = links.sparkSession
     kind = _layout_name(layout)
-    pairs = durable(distinct_links(links))
+    # Deduplicated once and reused; only the final layout is written out.
+    pairs = distinct_links(links).persist(StorageLevel.MEMORY_AND_DISK)
     degrees = durable(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
 
@@ -140,7 +144,6 @@ def prepare_graph(
     elif partitions is None:
         wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / LINKS_PER_PARTITION))
         partitions = min(configured, wanted)
-    with_degree = durable(pairs.join(degrees, "src").select("src", "dst", "out_degree"))
 
     heavy = None
     if kind == "balanced":
@@ -152,7 +155,7 @@ def prepare_graph(
         # At most total / max_links_per_key rows, whatever the data.
         heavy = durable(
             degrees.where(F.col("out_degree") > max_links_per_key)
-            .select(F.col("src").alias("url"))
+            .select(F.col("src").alias("url"), "out_degree")
             .coalesce(1)
         )
         if heavy.isEmpty():
@@ -160,13 +163,21 @@ def prepare_graph(
 
     with fixed_layout(spark):
         heavy_edges = None
-        ordinary = with_degree
+        ordinary = pairs
         if heavy is not None:
-            is_heavy = with_degree["src"] == heavy["url"]
-            ordinary = with_degree.join(F.broadcast(heavy), is_heavy, "left_anti")
-            spread = with_degree.join(F.broadcast(heavy), is_heavy, "left_semi")
+            is_heavy = pairs["src"] == heavy["url"]
+            ordinary = pairs.join(F.broadcast(heavy), is_heavy, "left_anti")
+            spread = pairs.join(F.broadcast(heavy), is_heavy).select("src", "dst", "out_degree")
             heavy_edges = durable(spread.repartition(partitions, "src", "dst"))
-        edges = durable(ordinary.repartition(partitions, "src"))
+        # Every remaining source holds at most max_links_per_key links (or
+        # the layout asked for no spreading), so this join is not skewed;
+        # both sides share the final partitioning and the result is the layout.
+        edges = durable(
+            ordinary.repartition(partitions, "src").join(
+                degrees.repartition(partitions, "src"), "src"
+            ).select("src", "dst", "out_degree")
+        )
+    pairs.unpersist()
     return RankGraph(edges, heavy_edges, heavy, degrees, partitions, kind, total)
 
 

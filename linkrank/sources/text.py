@@ -76,8 +76,11 @@ def summary_lines(ranks: DataFrame, seconds: float) -> DataFrame:
     )
 
 
-def write_top_summary(ranks: DataFrame, seconds: float, path: str, mode: str = "overwrite") -> None:
-    """Write the two-line summary of a ranking run as a single text file."""
+def write_top_summary(ranks: DataFrame, seconds: float, path: str, mode: str = "errorifexists") -> None:
+    """Write the two-line summary of a ranking run as a single text file.
+
+    ``mode`` is Spark's save mode; the default refuses an existing path.
+    """
     summary_lines(ranks, seconds).coalesce(1).write.mode(mode).text(path)
 
 
