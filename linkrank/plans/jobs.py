@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from linkrank.operators.links import distinct_links, extract_links
 from linkrank.operators.reports import max_rank_entity
-from linkrank.plans.pagerank import Layout, fixed_layout, prepare_graph, run_rounds, seed
+from linkrank.plans.pagerank import Layout, prepare_graph, round_layout, run_rounds, seed
 from linkrank.sources.text import scan_text_lines, write_ranking_text, write_top_summary
 
 
@@ -167,7 +167,7 @@ def rank_link_dump_resumable(
     done = [k for k in finished_rounds(spark, state_dir) if k <= rounds]
     if done:
         last = done[-1]
-        with fixed_layout(spark):
+        with round_layout(graph):
             ranks = spark.read.parquet(_round_path(state_dir, last)).repartition(
                 graph.partitions, "url"
             )
@@ -201,7 +201,7 @@ def continue_ranking(
     numbered from ``first_round``.
     """
     graph = prepare_graph(links, layout)
-    with fixed_layout(links.sparkSession):
+    with round_layout(graph):
         start = saved_ranks.select("url", "rank").repartition(graph.partitions, "url")
 
     def save(k: int, r: DataFrame) -> None:

@@ -26,8 +26,9 @@ Layouts (``layout`` argument):
 
 ``None``, ``"none"`` or ``"balanced"``
     The default: links on ``src``, heavy sources spread out as above, over
-    one partition per ``LINKS_PER_PARTITION`` links - at least the cluster's
-    default parallelism, at most ``spark.sql.shuffle.partitions``.
+    one partition per ``LINKS_PER_PARTITION`` links and at least the
+    cluster's default parallelism, so the partition count follows the size
+    of the dump rather than a fixed setting.
 ``"url"``
     Links hash-partitioned on the source url, default partition count, laid
     out once and reused by every round.  Nothing is spread out.
@@ -36,7 +37,11 @@ an ``int`` n
 
 Adaptive query execution is paused while the layout is written and the
 rounds run: a checkpoint written by an adaptive plan forgets its hash
-partitioning, which would cost a shuffle of all links in every round.  The
+partitioning, which would cost a shuffle of all links in every round.  For
+the same reason the rounds run with ``spark.sql.shuffle.partitions`` set to
+the layout's partition count: each round's aggregate then hashes the new
+ranks into exactly the partitions the links sit in, whatever the session's
+own setting.  The
 layout's join of links with their out-degrees needs no adaptive skew
 handling, because heavy sources are split off before it.  Only the final
 layout is written to shared storage; the deduplicated links it is built from
@@ -105,21 +110,39 @@ def _layout_name(layout: Layout) -> str:
 
 
 @contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def fixed_layout(spark: SparkSession):
     """Context in which checkpoints keep their hash partitioning (see above)."""
-    return _session_conf(spark, "spark.sql.adaptive.enabled", "false")
+    return _session_conf(spark, {"spark.sql.adaptive.enabled": "false"})
+
+
+def round_layout(graph: RankGraph):
+    """Context for ranks of ``graph``: fixed partitioning, the layout's count.
+
+    Ranks aggregated or repartitioned inside it land in ``graph.partitions``
+    hash partitions on ``url``, the layout of the links, so joining them with
+    the links moves no link.
+    """
+    return _session_conf(
+        graph.spark,
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(graph.partitions),
+        },
+    )
 
 
 def prepare_graph(
@@ -142,8 +165,7 @@ def prepare_graph(
     elif partitions is None and kind == "url":
         partitions = configured
     elif partitions is None:
-        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total / LINKS_PER_PARTITION))
-        partitions = min(configured, wanted)
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / LINKS_PER_PARTITION))
 
     heavy = None
     if kind == "balanced":
@@ -183,7 +205,7 @@ def prepare_graph(
 
 def seed(graph: RankGraph) -> DataFrame:
     """Round 0: rank 1.0 for each source, partitioned like the links."""
-    with fixed_layout(graph.spark):
+    with round_layout(graph):
         seeds = graph.degrees.select(F.col("src").alias("url"), F.lit(1.0).alias("rank"))
         return durable(seeds.repartition(graph.partitions, "url"))
 
@@ -228,7 +250,7 @@ def run_rounds(
     """
     if rounds < 0:
         raise ValueError("the number of rounds cannot be negative")
-    with fixed_layout(graph.spark):
+    with round_layout(graph):
         for k in range(start_round + 1, start_round + rounds + 1):
             ranks = durable(step(graph, ranks))
             if on_round is not None:
@@ -293,7 +315,7 @@ def rank_until_stable(
     graph = prepare_graph(links, layout)
     ranks = seed(graph)
     done = 0
-    with fixed_layout(graph.spark):
+    with round_layout(graph):
         for k in range(1, max_rounds + 1):
             new = durable(step(graph, ranks))
             done = k

@@ -71,19 +71,37 @@ def test_round_moves_only_shares(spark, small):
     links, _ = small
     graph = PR.prepare_graph(links, "url")
     ranks = PR.run_rounds(graph, PR.seed(graph), 1)
-    with PR.fixed_layout(spark):
+    with PR.round_layout(graph):
         plan = _executed(PR.step(graph, ranks))
     assert plan.count("Exchange") == 1, plan
     assert "hashpartitioning(dst" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+@pytest.mark.parametrize("layout", [None, "url"])
+def test_links_stay_put_when_session_partitions_differ(spark, small, layout):
+    # The session asks for more shuffle partitions than the layout uses; the
+    # rounds must still hash new ranks into the links' own partitions.
+    links, _ = small
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        graph = PR.prepare_graph(links, layout, partitions=5)
+        ranks = PR.run_rounds(graph, PR.seed(graph), 2)
+        with PR.round_layout(graph):
+            plan = _executed(PR.step(graph, ranks))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert plan.count("Exchange") == 1, plan
+    assert "hashpartitioning(dst" in plan and ", 5)" in plan
+
+
 def test_spread_sources_join_through_broadcast(spark, small):
     links, _ = small
     graph = PR.prepare_graph(links, None, max_links_per_key=50)
     assert graph.heavy is not None
     ranks = PR.run_rounds(graph, PR.seed(graph), 1)
-    with PR.fixed_layout(spark):
+    with PR.round_layout(graph):
         plan = _executed(PR.step(graph, ranks))
     assert plan.count("Exchange hashpartitioning") == 1, plan
     assert "BroadcastHashJoin" in plan
