@@ -129,22 +129,37 @@ def fixed_layout(spark: SparkSession):
     return _session_conf(spark, {"spark.sql.adaptive.enabled": "false"})
 
 
-def round_layout(graph: RankGraph):
-    """Context for ranks of ``graph``: fixed partitioning, the layout's count.
+def partitioned_rounds(spark: SparkSession, partitions: int):
+    """Context with fixed partitioning and ``partitions`` shuffle partitions.
 
-    Ranks aggregated or repartitioned inside it land in ``graph.partitions``
-    hash partitions on ``url``, the layout of the links, so joining them with
-    the links moves no link.
+    Aggregates and joins planned inside it hash into exactly ``partitions``
+    partitions, and checkpoints written inside it keep that partitioning.
     """
     return _session_conf(
-        graph.spark,
+        spark,
         {
             "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(graph.partitions),
+            "spark.sql.shuffle.partitions": str(partitions),
         },
     )
 
 
+def round_layout(graph: RankGraph):
+    """Context for ranks of ``graph``: fixed partitioning, the layout's count.
+
+    Ranks aggregated or repartitioned inside it land in ``graph.partitions``
+    hash partitions on ``url``, the layout of the links, so joining them with
+    the links moves no link.
+    """
+    return partitioned_rounds(graph.spark, graph.partitions)
+
+
+def partitions_for(spark: SparkSession, links: int) -> int:
+    """Partitions for ``links`` links: one per ``LINKS_PER_PARTITION``, at
+    least the cluster's default parallelism."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(links / LINKS_PER_PARTITION))
+
+
 def prepare_graph(
     links: DataFrame,
     layout: Layout = None,
@@ -165,7 +180,7 @@ def prepare_graph(
     elif partitions is None and kind == "url":
         partitions = configured
     elif partitions is None:
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(total / LINKS_PER_PARTITION))
+        partitions = partitions_for(spark, total)
 
     heavy = None
     if kind == "balanced":

@@ -8,6 +8,7 @@ from model import as_dict, close, links_of, ranks_after
 from linkrank.operators import sketches as SK
 from linkrank.operators.links import extract_links
 from linkrank.plans import pagerank as PR
+from linkrank.plans import montecarlo as MC
 from linkrank.plans.montecarlo import monte_carlo_rank
 from linkrank.sources.tables import triple_lines
 
@@ -113,3 +114,21 @@ def test_plan_does_not_grow_with_rounds(spark, small):
     three = PR.run_rounds(graph, PR.seed(graph), 3)
     nine = PR.run_rounds(graph, PR.seed(graph), 9)
     assert len(_executed(three)) == len(_executed(nine))
+
+
+def test_sampled_round_moves_only_walkers_and_shares(spark, small):
+    links, _ = small
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph = MC.prepare_walks(links, walkers=4)
+        ranks = MC.walk_seed(graph)
+        with PR.partitioned_rounds(spark, graph.partitions):
+            plan = _executed(MC.walk_round(graph, ranks, 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2, plan
+    assert any("hashpartitioning(dst" in line for line in exchanges)
+    assert any("hashpartitioning(src" in line and "idx" in line for line in exchanges)
+    assert "Sort [" not in plan
