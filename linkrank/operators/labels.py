@@ -65,6 +65,33 @@ def label_coverage(ranks: DataFrame, lines: DataFrame, languages=LANGUAGES) -> D
     )
 
 
+def labels_per_language(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per language tag of the labels dump, how the link graph's pages are labelled.
+
+    ``lang, pages, labelled, share, label_only``: ``pages`` counts every page
+    of the link graph (a source or a destination of ``links``), ``labelled``
+    those with a non-empty trimmed label in ``lang``, ``share`` is
+    ``labelled / pages`` (null for an empty graph) and ``label_only`` counts
+    pages labelled in ``lang`` that never occur in the link graph.  Every tag
+    found is reported, untagged labels under ``''``, so odd tags show up too.
+    """
+    pages = links.select(F.explode(F.array("src", "dst")).alias("url")).distinct()
+    total = pages.count()
+    labelled = trimmed_labels(lines).select("url", "lang").distinct()
+    flagged = labelled.join(pages.withColumn("in_graph", F.lit(1)), "url", "left")
+    per_lang = flagged.groupBy("lang").agg(
+        F.count("in_graph").alias("labelled"),
+        F.count(F.when(F.col("in_graph").isNull(), 1)).alias("label_only"),
+    )
+    return per_lang.select(
+        "lang",
+        F.lit(total).cast("long").alias("pages"),
+        "labelled",
+        (F.col("labelled") / F.lit(total) if total else F.lit(None).cast("double")).alias("share"),
+        "label_only",
+    )
+
+
 def unlabelled_top_pages(ranks: DataFrame, lines: DataFrame, k: int = 1000) -> DataFrame:
     """Among the ``k`` best-ranked pages, those with no non-empty label at all."""
     top = top_k(ranks, k)

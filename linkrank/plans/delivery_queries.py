@@ -17,6 +17,7 @@ from linkrank.operators import quality as Q
 from linkrank.operators import sketches as SK
 from linkrank.operators.links import extract_links
 from linkrank.plans.graph_queries import GRAPH_CTES_SQL, LINK_CTES_SQL, RECURSION_SQL, TOKEN_CTES_SQL
+from linkrank.plans.montecarlo import estimate_error
 from linkrank.plans.montecarlo import monte_carlo_rank as _monte_carlo
 from linkrank.plans.pagerank import pagerank
 from linkrank.sources.tables import dump_files, label_lines, link_events, triple_lines
@@ -219,6 +220,14 @@ SELECT CAST(position AS INTEGER) AS position, top.url, rank,
        (SELECT min(label) FROM named WHERE named.url = top.url AND named.lang = 'en') AS label
 FROM top WHERE position <= 100
 """
+LABEL_LINES_BY_LANGUAGE_SQL = "WITH " + LINK_CTES_SQL + "," + LABEL_CTES_SQL + """,
+v AS (SELECT src AS url FROM links UNION SELECT dst FROM links),
+lp AS (SELECT DISTINCT url, coalesce(lang, '') AS lang FROM named)
+SELECT lp.lang, (SELECT count(*) FROM v) AS pages, count(v.url) AS labelled,
+       CASE WHEN (SELECT count(*) FROM v) > 0 THEN count(v.url) / (SELECT count(*) FROM v) END AS share,
+       count(*) FILTER (WHERE v.url IS NULL) AS label_only
+FROM lp LEFT JOIN v ON v.url = lp.url GROUP BY lp.lang
+"""
 APPROX_TOP_IN_DEGREE_SQL = "WITH " + LINK_CTES_SQL + """
 SELECT dst AS url, count(*) AS in_degree_estimate FROM links GROUP BY dst ORDER BY 2 DESC, 1 LIMIT 20
 """
@@ -297,6 +306,11 @@ def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return LB.label_coverage(_ranks10(spark, folder), label_lines(spark, folder))
 
 
+def label_lines_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language tag: link-graph pages labelled in it, and labels for pages outside the graph."""
+    return LB.labels_per_language(extract_links(triple_lines(spark, folder)), label_lines(spark, folder))
+
+
 def unlabelled_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The best 1,000 pages after 10 rounds that have no label at all."""
     return LB.unlabelled_top_pages(_ranks10(spark, folder), label_lines(spark, folder), 1000)
@@ -339,6 +353,26 @@ def monte_carlo_rank(spark: SparkSession, folder: str) -> DataFrame:
     return _monte_carlo(extract_links(triple_lines(spark, folder)), rounds=10, walkers=64)
 
 
+def monte_carlo_rank_error(
+    spark: SparkSession, folder: str, walkers: tuple[int, ...] = (8, 64)
+) -> DataFrame:
+    """Error of the random-walk ranks against the exact 10-round ranking.
+
+    One row per walker count: pages ranked and missed, mean and largest
+    relative error and total rank of both, to choose a walker count for a
+    dump too large for exact rounds.
+    """
+    links = extract_links(triple_lines(spark, folder))
+    exact = pagerank(links, 10)
+    out = None
+    for w in walkers:
+        row = estimate_error(_monte_carlo(links, rounds=10, walkers=w), exact).select(
+            F.lit(w).alias("walkers"), "*"
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def merge_link_events(spark: SparkSession, folder: str) -> DataFrame:
     """The links after every counted edit, written as the current links table.
 

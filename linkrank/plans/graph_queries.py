@@ -377,6 +377,17 @@ def write_links_table(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_links_table(triple_lines(spark, folder), scratch_path(spark, "links"))
 
 
+def rank_links_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10-round ranking read from a links table instead of the dump.
+
+    The dump is tokenised and deduplicated once into a Parquet table of
+    distinct links; the ranking reads only that table, as every later run
+    over the same dump can, and skips deduplicating it again.
+    """
+    table = jobs.write_links_table(triple_lines(spark, folder), scratch_path(spark, "links"))
+    return pagerank(table, 10, deduplicate=False)
+
+
 def rank_link_dump_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The 10-round ranking run with every finished round saved for restarts."""
     return jobs.rank_link_dump_resumable(triple_lines(spark, folder), scratch_path(spark, "resume"))

@@ -165,12 +165,19 @@ def prepare_graph(
     layout: Layout = None,
     max_links_per_key: int | None = None,
     partitions: int | None = None,
+    deduplicate: bool = True,
 ) -> RankGraph:
-    """Deduplicate ``links`` (``src, dst``) and lay them out for ranking."""
+    """Deduplicate ``links`` (``src, dst``) and lay them out for ranking.
+
+    Pass ``deduplicate=False`` only for links known to be distinct, such as
+    a table written by :func:`linkrank.plans.jobs.write_links_table`; that
+    saves a shuffle of every link.
+    """
     spark = links.sparkSession
     kind = _layout_name(layout)
     # Deduplicated once and reused; only the final layout is written out.
-    pairs = distinct_links(links).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = distinct_links(links) if deduplicate else links.select("src", "dst")
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     degrees = durable(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
 
@@ -281,15 +288,17 @@ def pagerank(
     layout: Layout = None,
     max_links_per_key: int | None = None,
     partitions: int | None = None,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Ranks (``url, rank``) after ``rounds`` rounds over ``src, dst`` links.
 
     Zero rounds give the seeds; a negative count is refused; a graph that
-    empties gives an empty frame.
+    empties gives an empty frame.  ``deduplicate`` is as for
+    :func:`prepare_graph`.
     """
     if rounds < 0:
         raise ValueError("the number of rounds cannot be negative")
-    graph = prepare_graph(links, layout, max_links_per_key, partitions)
+    graph = prepare_graph(links, layout, max_links_per_key, partitions, deduplicate)
     return run_rounds(graph, seed(graph), rounds)
 
 

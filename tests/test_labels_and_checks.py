@@ -106,3 +106,27 @@ def test_line_checks_match_reference_sql(spark, sf, folder):
     got = sorted((r.source_file, r.line_no, r.good, r.reason) for r in dq.validate_triple_lines(spark, sf(folder)).collect())
     want = sorted(duck_for(sf(folder)).execute(dq.VALIDATE_TRIPLE_LINES_SQL).fetchall())
     assert got == want
+
+
+def test_labels_per_language_against_a_count_by_hand(spark, label_df):
+    # Made-up graph: p1, p2 and p9 occur in it; p3..p6 and p10 do not.
+    links = spark.createDataFrame(
+        [("<p1>", "<p2>"), ("<p2>", "<p9>"), ("<p9>", "<p9>"), ("<p0>", "<p1>")], "src string, dst string"
+    )
+    got = {r.lang: tuple(r)[1:] for r in LB.labels_per_language(links, label_df).collect()}
+    pages = 4
+    # Non-empty trimmed labels per language: en p1, p2; en-gb p3; '' p4; ja p9; ru p10.
+    want = {
+        "en": (pages, 2, 2 / pages, 0),
+        "en-gb": (pages, 0, 0.0, 1),
+        "": (pages, 0, 0.0, 1),
+        "ja": (pages, 1, 1 / pages, 0),
+        "ru": (pages, 0, 0.0, 1),
+    }
+    assert got == want
+
+
+def test_labels_per_language_of_an_empty_graph(spark, label_df):
+    links = spark.createDataFrame([], "src string, dst string")
+    rows = LB.labels_per_language(links, label_df).collect()
+    assert rows and all(r.pages == 0 and r.labelled == 0 and r.share is None for r in rows)

@@ -132,3 +132,20 @@ def test_sampled_round_moves_only_walkers_and_shares(spark, small):
     assert any("hashpartitioning(dst" in line for line in exchanges)
     assert any("hashpartitioning(src" in line and "idx" in line for line in exchanges)
     assert "Sort [" not in plan
+
+
+def test_estimate_error_counts_missed_pages(spark):
+    exact = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 4.0)], "url string, rank double")
+    estimate = spark.createDataFrame([("a", 1.5), ("b", 2.0)], "url string, rank double")
+    row = MC.estimate_error(estimate, exact).first()
+    assert (row.exact_pages, row.estimated_pages, row.missed_pages, row.extra_pages) == (3, 2, 1, 0)
+    assert row.mean_relative_error == pytest.approx((0.5 + 0.0 + 1.0) / 3)
+    assert row.max_relative_error == pytest.approx(1.0)
+    assert (row.exact_total, row.estimated_total) == (7.0, 3.5)
+
+
+def test_walkers_covering_every_link_give_no_error(spark, small):
+    links, _ = small
+    row = MC.estimate_error(MC.monte_carlo_rank(links, 10, walkers=10**6), PR.pagerank(links, 10)).first()
+    assert row.missed_pages == 0 and row.extra_pages == 0
+    assert row.max_relative_error < 1e-9
