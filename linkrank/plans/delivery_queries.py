@@ -390,4 +390,4 @@ def merge_link_events(spark: SparkSession, folder: str) -> DataFrame:
 def rank_current_links(spark: SparkSession, folder: str) -> DataFrame:
     """The 10-round ranking of the links after every counted edit."""
     current = EV.merge_link_events(extract_links(triple_lines(spark, folder)), link_events(spark, folder))
-    return pagerank(current, 10)
+    return pagerank(current, 10, deduplicate=False)
