@@ -111,6 +111,18 @@ SELECT coalesce(a.url, b.url) AS url, a.rank AS before, b.rank AS after, b.rank
 FROM (SELECT url, rank FROM r WHERE i = 9) a FULL OUTER JOIN (SELECT url, rank FROM r WHERE i = 10) b
 ON a.url = b.url
 """
+RANK_TOP_STABILITY_SQL = RANK_ROUNDS_SQL.replace("{rounds}", "20") + """,
+t AS (SELECT i, url, rank, row_number() OVER (PARTITION BY i ORDER BY rank DESC, url) AS position FROM r),
+top AS (SELECT * FROM t WHERE position <= 100),
+rounds AS (SELECT CAST(range AS INTEGER) AS i FROM range(1, 21)),
+kept AS (SELECT x.i, count(*) AS n FROM top x JOIN top y ON y.i = x.i - 1 AND y.url = x.url GROUP BY x.i)
+SELECT rounds.i AS round, a.url AS top_url, a.rank AS top_rank, a.url IS DISTINCT FROM b.url AS top_changed,
+       coalesce(kept.n, 0) AS top_k_kept
+FROM rounds
+LEFT JOIN top a ON a.i = rounds.i AND a.position = 1
+LEFT JOIN top b ON b.i = rounds.i - 1 AND b.position = 1
+LEFT JOIN kept ON kept.i = rounds.i
+"""
 SINK_PAGES_SQL = "WITH " + LINK_CTES_SQL + """
 SELECT dst AS url, count(*) AS in_degree FROM links
 WHERE dst NOT IN (SELECT src FROM deg) GROUP BY dst
@@ -312,6 +324,11 @@ def rank_change_last_round(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rank_top_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per round up to 20: the top page, whether it changed, and the top 100 kept."""
+    return PR.top_stability(_links(spark, folder), rounds=20, k=100)
+
+
 def rank_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Rounds until no rank moves by more than 1e-6, at most 100."""
     return PR.rank_until_stable(_links(spark, folder), tolerance=1e-6, max_rounds=100)

@@ -358,3 +358,50 @@ def rank_until_stable(
             if moved["changed"] == 0 and (moved["delta"] is None or moved["delta"] <= tolerance):
                 break
     return ranks.select("url", "rank", F.lit(done).alias("rounds"))
+
+
+def top_stability(links: DataFrame, rounds: int = 20, k: int = 100) -> DataFrame:
+    """How the top of the ranking settles, round by round, to pick a round count.
+
+    One row per round ``1..rounds``: ``round``, the top page ``top_url`` and
+    its ``top_rank`` (null when nothing is ranked), ``top_changed`` (the top
+    page differs from the previous round's) and ``top_k_kept`` (how many of
+    the round's ``k`` best pages were among the previous round's ``k`` best).
+    Only ``k`` rows per round leave each round's take-ordered step.
+    """
+    from linkrank.operators.reports import top_k
+
+    spark = links.sparkSession
+    graph = prepare_graph(links)
+    ranks = seed(graph)
+    tops = [top_k(ranks, k).select(F.lit(0).alias("round"), "position", "url", "rank")]
+
+    def keep(r: int, ranked: DataFrame) -> None:
+        tops.append(top_k(ranked, k).select(F.lit(r).alias("round"), "position", "url", "rank"))
+
+    run_rounds(graph, ranks, rounds, on_round=keep)
+    best = tops[0]
+    for frame in tops[1:]:
+        best = best.unionByName(frame)
+    best = durable(best)
+    before = best.select((F.col("round") + 1).alias("round"), "url")
+    kept = best.join(before, ["round", "url"], "left_semi").groupBy("round").agg(
+        F.count(F.lit(1)).alias("top_k_kept")
+    )
+    first = best.where(F.col("position") == 1).select(
+        "round", F.col("url").alias("top_url"), F.col("rank").alias("top_rank")
+    )
+    first_before = first.select((F.col("round") + 1).alias("round"), F.col("top_url").alias("previous"))
+    spine = spark.range(1, rounds + 1).select(F.col("id").cast("int").alias("round"))
+    return (
+        spine.join(first, "round", "left")
+        .join(first_before, "round", "left")
+        .join(kept, "round", "left")
+        .select(
+            "round",
+            "top_url",
+            "top_rank",
+            (~F.col("top_url").eqNullSafe(F.col("previous"))).alias("top_changed"),
+            F.coalesce("top_k_kept", F.lit(0)).alias("top_k_kept"),
+        )
+    )

@@ -9,7 +9,7 @@ from model import as_dict, close, ranks_after
 
 from linkrank.operators import ranking as R
 from linkrank.operators.links import adjacency_lists
-from linkrank.plans.pagerank import pagerank, prepare_graph, rank_history, rank_until_stable
+from linkrank.plans.pagerank import pagerank, prepare_graph, rank_history, rank_until_stable, top_stability
 
 GRAPHS = {
     "cycle": "a>b b>c c>a",
@@ -108,3 +108,33 @@ def test_order_and_repeats_do_not_matter(spark, pairs, rnd):
     a = as_dict(pagerank(spark.createDataFrame(pairs, "src string, dst string"), 4))
     b = as_dict(pagerank(spark.createDataFrame(shuffled, "src string, dst string"), 4, layout="url"))
     assert close(a, b)
+
+
+def _top_stability_by_hand(pairs, rounds: int, k: int):
+    def best(ranks):
+        return sorted(ranks.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+    tops = [best(ranks_after(pairs, r)) for r in range(rounds + 1)]
+    rows = {}
+    for r in range(1, rounds + 1):
+        now, before = tops[r], tops[r - 1]
+        top = now[0] if now else (None, None)
+        previous = before[0][0] if before else None
+        kept = len({u for u, _ in now} & {u for u, _ in before})
+        rows[r] = (top[0], top[1], top[0] != previous, kept)
+    return rows
+
+
+@pytest.mark.parametrize("graph", ["basic", "feeder", "chain", "leak"])
+def test_top_stability_matches_model(spark, graph):
+    pairs = [tuple(e.split(">")) for e in GRAPHS[graph].split()]
+    got = {
+        r["round"]: (r["top_url"], r["top_rank"], r["top_changed"], r["top_k_kept"])
+        for r in top_stability(links_df(spark, graph), rounds=4, k=2).collect()
+    }
+    want = _top_stability_by_hand(pairs, 4, 2)
+    assert got.keys() == want.keys()
+    for r in want:
+        g, w = got[r], want[r]
+        assert (g[0], g[2], g[3]) == (w[0], w[2], w[3]), r
+        assert (g[1] is None and w[1] is None) or abs(g[1] - w[1]) < 1e-12
