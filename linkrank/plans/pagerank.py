@@ -16,11 +16,14 @@ moves summed shares:
 
 Out-degree skew: a page that owns a large share of all links would put all of
 them into one join partition.  In the default, balanced layout a source with
-more than ``max_links_per_key`` links is *heavy*: its links are spread evenly
-over all partitions instead and joined with a broadcast of the heavy pages'
-ranks.  There are at most ``links / max_links_per_key`` heavy pages (by
-default at most twice the partition count), a size bound that holds whatever
-the data, so that broadcast is safe.
+more than ``max_links_per_key`` links is *heavy*: its links are salted into
+``ceil(out_degree / max_links_per_key)`` buckets by a hash of the
+destination and laid out on ``(src, salt)``, so no bucket holds more than
+about ``max_links_per_key`` links.  Each round sends one copy of a heavy
+page's rank to each of its buckets.  The copies number at most
+``links / max_links_per_key + heavy pages`` (by default about twice the
+partition count) and travel through an ordinary shuffle: nothing is
+collected on the driver or broadcast per round.
 
 Layouts (``layout`` argument):
 
@@ -80,10 +83,12 @@ class RankGraph:
     """Distinct links laid out for repeated rounds.
 
     ``edges`` (``src, dst, out_degree``) holds the links of ordinary sources,
-    hash-partitioned on ``src``.  ``heavy_edges`` holds the links of heavy
-    sources spread over all partitions, and ``heavy`` lists those sources
-    (``url``); both are ``None`` when there are none.  ``degrees`` has one
-    ``src, out_degree`` row per source and ``links`` counts all links.
+    hash-partitioned on ``src``.  ``heavy_edges`` (``src, salt, dst,
+    out_degree``) holds the links of heavy sources, hash-partitioned on
+    ``(src, salt)``, and ``heavy`` (``url, out_degree, salts``) lists those
+    sources, hash-partitioned on ``url``; both are ``None`` when there are
+    none.  ``degrees`` has one ``src, out_degree`` row per source and
+    ``links`` counts all links.
     """
 
     edges: DataFrame
@@ -124,11 +129,6 @@ def _session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def fixed_layout(spark: SparkSession):
-    """Context in which checkpoints keep their hash partitioning (see above)."""
-    return _session_conf(spark, {"spark.sql.adaptive.enabled": "false"})
-
-
 def partitioned_rounds(spark: SparkSession, partitions: int):
     """Context with fixed partitioning and ``partitions`` shuffle partitions.
 
@@ -199,20 +199,31 @@ def prepare_graph(
         # At most total / max_links_per_key rows, whatever the data.
         heavy = durable(
             degrees.where(F.col("out_degree") > max_links_per_key)
-            .select(F.col("src").alias("url"), "out_degree")
+            .select(
+                F.col("src").alias("url"),
+                "out_degree",
+                F.ceil(F.col("out_degree") / F.lit(max_links_per_key)).cast("int").alias("salts"),
+            )
             .coalesce(1)
         )
         if heavy.isEmpty():
             heavy = None
 
-    with fixed_layout(spark):
+    with partitioned_rounds(spark, partitions):
         heavy_edges = None
         ordinary = pairs
         if heavy is not None:
+            # Split off once at preparation; the list is bounded as above.
             is_heavy = pairs["src"] == heavy["url"]
             ordinary = pairs.join(F.broadcast(heavy), is_heavy, "left_anti")
-            spread = pairs.join(F.broadcast(heavy), is_heavy).select("src", "dst", "out_degree")
-            heavy_edges = durable(spread.repartition(partitions, "src", "dst"))
+            spread = pairs.join(F.broadcast(heavy), is_heavy).select(
+                "src",
+                F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
+                "dst",
+                "out_degree",
+            )
+            heavy_edges = durable(spread.repartition(partitions, "src", "salt"))
+            heavy = durable(heavy.repartition(partitions, "url"))
         # Every remaining source holds at most max_links_per_key links (or
         # the layout asked for no spreading), so this join is not skewed;
         # both sides share the final partitioning and the result is the layout.
@@ -246,10 +257,18 @@ def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, base: flo
         ranks = ranks.repartition(graph.partitions, "url")
     shares = _shares(graph.edges, ranks)
     if graph.heavy is not None and graph.heavy_edges is not None:
-        heavy_ranks = ranks.join(F.broadcast(graph.heavy), "url", "left_semi")
-        heavy_shares = graph.heavy_edges.join(
-            F.broadcast(heavy_ranks), graph.heavy_edges["src"] == heavy_ranks["url"]
-        ).select("dst", (F.col("rank") / F.col("out_degree")).alias("share"))
+        # Heavy pages and ranks share a partitioning, so this join moves
+        # nothing; each ranked heavy page then sends one copy of its rank to
+        # each of its salt buckets, and only those copies are shuffled.
+        heavy_ranks = ranks.join(graph.heavy.hint("shuffle_hash"), "url")
+        copies = heavy_ranks.select(
+            F.col("url").alias("src"),
+            F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+            "rank",
+        )
+        heavy_shares = graph.heavy_edges.join(copies.hint("shuffle_hash"), ["src", "salt"]).select(
+            "dst", (F.col("rank") / F.col("out_degree")).alias("share")
+        )
         shares = shares.unionByName(heavy_shares)
     summed = shares.groupBy("dst").agg(F.sum("share").alias("contrib"))
     return summed.select(

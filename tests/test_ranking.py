@@ -82,8 +82,10 @@ def test_spread_sources_have_bounded_keys(spark):
     pairs = [("hub", f"p{i}") for i in range(50)] + [(f"p{i}", "hub") for i in range(50)]
     links = spark.createDataFrame(pairs, "src string, dst string")
     graph = prepare_graph(links, None, max_links_per_key=10)
-    assert [r.url for r in graph.heavy.collect()] == ["hub"]
+    assert [(r.url, r.salts) for r in graph.heavy.collect()] == [("hub", 5)]
     assert graph.heavy_edges.count() == 50 and graph.edges.count() == 50
+    buckets = graph.heavy_edges.groupBy("salt").count().collect()
+    assert {r.salt for r in buckets} <= set(range(5)) and max(r["count"] for r in buckets) <= 25
     assert close(as_dict(pagerank(links, 5, max_links_per_key=10)), ranks_after(pairs, 5))
 
 

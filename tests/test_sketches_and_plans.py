@@ -97,15 +97,18 @@ def test_links_stay_put_when_session_partitions_differ(spark, small, layout):
     assert "hashpartitioning(dst" in plan and ", 5)" in plan
 
 
-def test_spread_sources_join_through_broadcast(spark, small):
+def test_spread_sources_join_through_salted_copies(spark, small):
     links, _ = small
     graph = PR.prepare_graph(links, None, max_links_per_key=50)
     assert graph.heavy is not None
     ranks = PR.run_rounds(graph, PR.seed(graph), 1)
     with PR.round_layout(graph):
         plan = _executed(PR.step(graph, ranks))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
-    assert "BroadcastHashJoin" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2, plan
+    assert any("hashpartitioning(dst" in line for line in exchanges)
+    assert any("hashpartitioning(src" in line and "salt" in line for line in exchanges)
+    assert "Broadcast" not in plan
 
 
 def test_plan_does_not_grow_with_rounds(spark, small):
