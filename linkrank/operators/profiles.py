@@ -107,49 +107,48 @@ def repeated_links(lines: DataFrame) -> DataFrame:
 def predicate_counts(lines: DataFrame) -> DataFrame:
     """Per predicate (token 2): lines carrying it and distinct pairs among them.
 
-    Pairs are first made distinct per predicate (a fine-grained, balanced
-    shuffle), so the few predicate keys only ever see partial counts.
+    One aggregate per ``(predicate, src, dst)`` - fine-grained and balanced,
+    combined map-side - is summed per predicate, so each line is tokenised
+    once and the few predicate keys only ever see partial counts.
     """
-    triples = extract_triples(lines)
-    per_line = triples.groupBy("predicate").agg(F.count(F.lit(1)).alias("lines"))
-    per_pair = (
-        triples.select("predicate", "src", "dst")
-        .distinct()
-        .groupBy("predicate")
-        .agg(F.count(F.lit(1)).alias("pairs"))
+    per_pair = extract_triples(lines).groupBy("predicate", "src", "dst").agg(
+        F.count(F.lit(1)).alias("lines")
     )
-    return per_line.join(per_pair, "predicate", "full_outer").select(
-        "predicate", F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("pairs", F.lit(0)).alias("pairs")
+    return per_pair.groupBy("predicate").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("pairs")
     )
 
 
 def file_line_profile(lines: DataFrame) -> DataFrame:
     """Per dump file: rows, distinct line numbers, comments, subjects, links.
 
-    Each distinct count is its own fine-grained aggregate joined back on the
-    (few) file names, instead of one aggregate that would copy every line
-    once per distinct count.
+    The text of each line is read and tokenised once, in a chain of
+    aggregates: per ``(file, src, dst)`` (rows and comments), then per
+    ``(file, src)`` (adding its links), then per file (adding its subjects).
+    Distinct line numbers need only the small ``line_no`` column.  Every
+    aggregate is combined map-side, so a page owning a tenth of a file and
+    the few file keys only ever see partial counts.
     """
-    triples = extract_links(lines, "source_file", "line_no", "value")
-    totals = triples.groupBy("source_file").agg(
+    triples = extract_links(lines, "source_file", "value")
+    per_pair = triples.groupBy("source_file", "src", "dst").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("value").startswith("#"), 1)).alias("comments"),
     )
-    numbered = (
-        triples.select("source_file", "line_no").distinct().groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("distinct_lines"))
+    per_source = per_pair.groupBy("source_file", "src").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("comments").alias("comments"),
+        F.count(F.lit(1)).alias("links"),
     )
-    subjects = (
-        triples.select("source_file", "src").distinct().groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("subjects"))
+    per_file = per_source.groupBy("source_file").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("comments").alias("comments"),
+        F.count(F.lit(1)).alias("subjects"),
+        F.sum("links").alias("links"),
     )
-    linked = (
-        triples.select("source_file", "src", "dst").distinct().groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("links"))
+    numbered = (
+        lines.select("source_file", "line_no").distinct().groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("distinct_lines"))
     )
-    return (
-        totals.join(numbered, "source_file")
-        .join(subjects, "source_file")
-        .join(linked, "source_file")
-        .select("source_file", "rows", "distinct_lines", "comments", "subjects", "links")
+    return per_file.join(numbered, "source_file").select(
+        "source_file", "rows", "distinct_lines", "comments", "subjects", "links"
     )
