@@ -10,40 +10,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import distinct_links, extract_links, extract_triples
+from linkrank.operators.links import extract_links, extract_triples
 
 
 
-def _degrees(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("in_degree"))
-    return out_deg, in_deg
+def page_table(links: DataFrame) -> DataFrame:
+    """One row per page of the link graph, from a single pass over the links.
+
+    ``url, out_degree, in_degree, self_loops, line_rows``: distinct
+    destinations and distinct sources (over distinct pairs), 1 if the page
+    links to itself, and the rows of ``links`` that have it as source.  Each
+    distinct pair is sent to both of its pages and summed per page; both
+    aggregates combine map-side, so a page that owns or receives a large
+    share of the links never gathers its rows in one task.  Every page
+    report below reads this one chain, so the dump is read and tokenised once.
+    """
+    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
+    as_source = F.struct(
+        F.col("src").alias("url"),
+        F.lit(1).alias("out_degree"),
+        F.lit(0).alias("in_degree"),
+        (F.col("src") == F.col("dst")).cast("int").alias("self_loops"),
+        F.col("lines").alias("line_rows"),
+    )
+    as_destination = F.struct(
+        F.col("dst").alias("url"),
+        F.lit(0).alias("out_degree"),
+        F.lit(1).alias("in_degree"),
+        F.lit(0).alias("self_loops"),
+        F.lit(0).cast("long").alias("line_rows"),
+    )
+    ends = pairs.select(F.explode(F.array(as_source, as_destination)).alias("e")).select("e.*")
+    return ends.groupBy("url").agg(
+        F.sum("out_degree").alias("out_degree"),
+        F.sum("in_degree").alias("in_degree"),
+        F.sum("self_loops").alias("self_loops"),
+        F.sum("line_rows").alias("line_rows"),
+    )
 
 
 def sink_pages(links: DataFrame) -> DataFrame:
     """Pages that receive links but link nowhere: ``url, in_degree``."""
-    pairs = distinct_links(links)
-    out_deg, in_deg = _degrees(pairs)
-    return in_deg.join(out_deg, in_deg["dst"] == out_deg["src"], "left_anti").select(
-        F.col("dst").alias("url"), "in_degree"
-    )
+    return page_table(links).where(F.col("out_degree") == 0).select("url", "in_degree")
 
 
 def unlinked_sources(links: DataFrame) -> DataFrame:
     """Pages that link out but receive nothing: ``url, out_degree``."""
-    pairs = distinct_links(links)
-    out_deg, in_deg = _degrees(pairs)
-    return out_deg.join(in_deg, out_deg["src"] == in_deg["dst"], "left_anti").select(
-        F.col("src").alias("url"), "out_degree"
-    )
+    return page_table(links).where(F.col("in_degree") == 0).select("url", "out_degree")
 
 
 def self_loops(links: DataFrame) -> DataFrame:
     """Pages that link to themselves, with their out-degree."""
-    pairs = distinct_links(links)
-    out_deg, _ = _degrees(pairs)
-    looped = pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("url"))
-    return looped.join(out_deg, looped["url"] == out_deg["src"]).select("url", "out_degree")
+    return page_table(links).where(F.col("self_loops") > 0).select("url", "out_degree")
 
 
 def degree_histogram(links: DataFrame) -> DataFrame:
@@ -51,43 +69,32 @@ def degree_histogram(links: DataFrame) -> DataFrame:
 
     ``direction, degree, vertices``; only degrees of at least 1 appear.
     """
-    pairs = distinct_links(links)
-    out_deg, in_deg = _degrees(pairs)
-    outs = out_deg.groupBy(F.col("out_degree").alias("degree")).agg(
+    degrees = page_table(links).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("out").alias("direction"), F.col("out_degree").alias("degree")),
+                F.struct(F.lit("in").alias("direction"), F.col("in_degree").alias("degree")),
+            )
+        ).alias("d")
+    ).select("d.*")
+    return degrees.where(F.col("degree") > 0).groupBy("direction", "degree").agg(
         F.count(F.lit(1)).alias("vertices")
     )
-    ins = in_deg.groupBy(F.col("in_degree").alias("degree")).agg(F.count(F.lit(1)).alias("vertices"))
-    return outs.select(F.lit("out").alias("direction"), "degree", "vertices").unionByName(
-        ins.select(F.lit("in").alias("direction"), "degree", "vertices")
-    )
 
 
 def graph_profile(lines: DataFrame) -> DataFrame:
     """One row: line_rows, links, vertices, self_loops, no_inbound, sinks,
     max_out, max_in."""
-    pairs = distinct_links(extract_links(lines))
-    out_deg, in_deg = _degrees(pairs)
-    roles = out_deg.join(in_deg, out_deg["src"] == in_deg["dst"], "full_outer")
-    vertex_stats = roles.agg(
+    pages = page_table(extract_links(lines))
+    return pages.agg(
+        F.coalesce(F.sum("line_rows"), F.lit(0)).cast("long").alias("line_rows"),
+        F.coalesce(F.sum("out_degree"), F.lit(0)).cast("long").alias("links"),
         F.count(F.lit(1)).alias("vertices"),
-        F.count(F.when(F.col("dst").isNull(), 1)).alias("no_inbound"),
-        F.count(F.when(F.col("src").isNull(), 1)).alias("sinks"),
-        F.coalesce(F.max("out_degree"), F.lit(0)).alias("max_out"),
-        F.coalesce(F.max("in_degree"), F.lit(0)).alias("max_in"),
-    )
-    link_stats = pairs.agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
-    )
-    line_stats = lines.agg(F.count(F.lit(1)).alias("line_rows"))
-    one = F.lit(1).alias("k")
-    return (
-        line_stats.select(one, "*")
-        .join(link_stats.select(one, "*"), "k")
-        .join(vertex_stats.select(one, "*"), "k")
-        .select(
-            "line_rows", "links", "vertices", "self_loops", "no_inbound", "sinks", "max_out", "max_in"
-        )
+        F.coalesce(F.sum("self_loops"), F.lit(0)).cast("long").alias("self_loops"),
+        F.count(F.when(F.col("in_degree") == 0, 1)).alias("no_inbound"),
+        F.count(F.when(F.col("out_degree") == 0, 1)).alias("sinks"),
+        F.coalesce(F.max("out_degree"), F.lit(0)).cast("long").alias("max_out"),
+        F.coalesce(F.max("in_degree"), F.lit(0)).cast("long").alias("max_in"),
     )
 
 
