@@ -16,6 +16,7 @@ from linkrank.operators import labels as LB
 from linkrank.operators import quality as Q
 from linkrank.operators import sketches as SK
 from linkrank.operators.links import extract_links
+from linkrank.plans import jobs
 from linkrank.plans.graph_queries import GRAPH_CTES_SQL, LINK_CTES_SQL, RECURSION_SQL, TOKEN_CTES_SQL
 from linkrank.plans.montecarlo import estimate_error
 from linkrank.plans.montecarlo import monte_carlo_rank as _monte_carlo
@@ -254,27 +255,20 @@ SELECT url, rank, CAST(kk.k AS INTEGER) AS rounds FROM r JOIN kk ON r.i = kk.k
 def validate_triple_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each dump line checked against the N-Triples shape, with a reason.
 
-    Also writes the links of the good lines as a table and the malformed
-    lines, with their reason, as a quarantine table.
+    The checks run once: every line is written with its verdict, the
+    malformed ones (with their reason) forming the quarantine table, and the
+    distinct links of the good lines are written as the links table.
     """
     checks = Q.triple_line_checks(triple_lines(spark, folder))
-    good = checks.where("good")
-    extract_links(good.select("value")).select("src", "dst").distinct().write.parquet(
-        scratch_path(spark, "checked-links")
+    return jobs.write_checked_lines(
+        checks, scratch_path(spark, "checked-lines"), scratch_path(spark, "checked-links")
     )
-    checks.where(~F.col("good")).select("source_file", "line_no", "value", "reason").write.parquet(
-        scratch_path(spark, "quarantined-lines")
-    )
-    return checks.select("source_file", "line_no", "good", "reason")
 
 
 def validate_label_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each labels-dump line checked, bad ones set aside with a reason."""
+    """Each labels-dump line checked once; bad ones set aside with a reason."""
     checks = Q.label_line_checks(label_lines(spark, folder))
-    checks.where(~F.col("good")).select("source_file", "line_no", "value", "reason").write.parquet(
-        scratch_path(spark, "quarantined-labels")
-    )
-    return checks.select("source_file", "line_no", "good", "reason")
+    return jobs.write_checked_lines(checks, scratch_path(spark, "checked-labels"))
 
 
 def parse_label_lines(spark: SparkSession, folder: str) -> DataFrame:

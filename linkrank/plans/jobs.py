@@ -14,6 +14,9 @@
     Times the ranking in several partition layouts and round counts.
 ``write_links_table``
     Writes the distinct links once, as a table later runs can read.
+``write_checked_lines``
+    Checks every line of a dump once and writes the lines by verdict, the
+    malformed ones being the quarantine table.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.operators.links import distinct_links, extract_links
@@ -104,6 +108,33 @@ def write_links_table(lines: DataFrame, path: str, mode: str = "overwrite") -> D
     return lines.sparkSession.read.parquet(path)
 
 
+CHECKED_LINES_SCHEMA = "source_file STRING, line_no BIGINT, value STRING, reason STRING, good BOOLEAN"
+
+
+def write_checked_lines(
+    checks: DataFrame, checked_path: str, links_path: str | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Write checked dump lines once, partitioned by verdict; optionally their links.
+
+    ``checks`` holds ``source_file, line_no, value, good, reason`` per line
+    (see :mod:`linkrank.operators.quality`), so the checks run once.  Under
+    ``checked_path`` the folder ``good=false`` is the quarantine table of
+    malformed lines with their reason and ``good=true`` holds the good lines;
+    with ``links_path`` the distinct links of the good lines are written
+    there, read from the good part only.  Returns ``source_file, line_no,
+    good, reason`` read back, which reads no line text.
+    """
+    spark = checks.sparkSession
+    checks.select("source_file", "line_no", "value", "reason", "good").write.mode(mode).partitionBy(
+        "good"
+    ).parquet(checked_path)
+    checked = spark.read.schema(CHECKED_LINES_SCHEMA).parquet(checked_path)
+    if links_path is not None:
+        good_lines = checked.where(F.col("good")).select("value")
+        distinct_links(extract_links(good_lines)).write.mode(mode).parquet(links_path)
+    return checked.select("source_file", "line_no", "good", "reason")
+
+
 # -- resumable runs ---------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from conftest import duck_for
 from linkrank.operators import labels as LB
 from linkrank.operators import quality as Q
 from linkrank.plans import delivery_queries as dq
+from linkrank.plans import jobs
 from linkrank.sources.tables import label_lines
 
 LABEL = "<http://kb.example/ontology/label>"
@@ -89,7 +90,7 @@ def test_parsed_labels_match_python_model(spark, sf, folder):
     assert got == want
 
 
-def test_triple_line_reasons(spark):
+def test_triple_line_reasons(spark, scratch):
     cases = [
         ("<a> <p> <b> .", None), ("<a> <p> _:b1 .", None), ("<a> <p> <b> .\r", None),
         ("# comment", "comment"), ('<a> <p> "lit"@en .', "literal"), ("<a>\t<p> <b> .", "spacing"),
@@ -100,6 +101,13 @@ def test_triple_line_reasons(spark):
     got = {r.line_no: r.reason for r in Q.triple_line_checks(df).collect()}
     assert got == {i: reason for i, (_, reason) in enumerate(cases)}
 
+    checked, links = scratch("checked"), scratch("links")
+    result = jobs.write_checked_lines(Q.triple_line_checks(df), checked, links)
+    assert {r.line_no: r.reason for r in result.collect()} == got
+    quarantined = spark.read.parquet(checked + "/good=false")
+    assert {r.line_no: r.reason for r in quarantined.collect()} == {i: x for i, x in got.items() if x is not None}
+    assert {tuple(r) for r in spark.read.parquet(links).collect()} == {("<a>", "<b>"), ("<a>", "_:b1")}
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_line_checks_match_reference_sql(spark, sf, folder):
