@@ -29,6 +29,13 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     return label_rows(lines).distinct()
 
 
+def skipped_label_lines(lines: DataFrame) -> DataFrame:
+    """One row, ``skipped_lines``: lines that are not label lines, counted in one pass."""
+    f = label_fields(F.col("value"))
+    is_label = f.isNotNull() & (f["predicate"] == LABEL_PREDICATE)
+    return lines.agg(F.count(F.when(~F.coalesce(is_label, F.lit(False)), 1)).alias("skipped_lines"))
+
+
 def trimmed_labels(lines: DataFrame) -> DataFrame:
     """Distinct non-empty labels after trimming: ``url, lang, label``."""
     rows = label_rows(lines).select("url", "lang", trim_ws(F.col("label")).alias("label"))

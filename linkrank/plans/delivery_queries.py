@@ -278,11 +278,9 @@ def parse_label_lines(spark: SparkSession, folder: str) -> DataFrame:
     logged with it as a one-row table.
     """
     lines = label_lines(spark, folder)
-    labels = LB.parse_label_lines(lines)
     out = scratch_path(spark, "labels")
-    labels.write.parquet(out)
-    skipped = lines.count() - LB.label_rows(lines).count()
-    spark.createDataFrame([(skipped,)], "skipped_lines long").write.parquet(out + "-skipped")
+    LB.parse_label_lines(lines).write.parquet(out)
+    LB.skipped_label_lines(lines).write.parquet(out + "-skipped")
     return spark.read.parquet(out)
 
 
