@@ -9,7 +9,9 @@ on url before the rounds.  By default the full ranking is written to
 ``output`` as one text file, highest rank first, replacing earlier output,
 and the top page is printed.  ``--summary`` writes only the two-line report
 (top page and elapsed seconds) instead.  ``--layout`` overrides the flag with
-``none``, ``url`` or a partition count.
+``none``, ``url`` or a partition count.  ``--parts`` writes the ranking as
+one ordered part per range of ranks (read the parts in name order) instead of
+one file, for rankings too large for a single writer.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--summary", action="store_true")
     parser.add_argument("--layout")
+    parser.add_argument("--parts", action="store_true")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("linkrank").getOrCreate()
@@ -47,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.summary:
         run = jobs.rank_link_dump_summary(spark, args.input, args.output, args.iterations, layout)
     else:
-        run = jobs.rank_link_dump(spark, args.input, args.output, args.iterations, layout)
+        run = jobs.rank_link_dump(
+            spark, args.input, args.output, args.iterations, layout, single_file=not args.parts
+        )
     print(f"Execution time: {run.seconds:.3f} seconds")
     if run.top is not None:
         print(f"Top page: {run.top['url']} with rank {run.top['rank']}")

@@ -63,15 +63,19 @@ def rank_link_dump(
     rounds: int = 3,
     layout: Layout = None,
     mode: str = "overwrite",
+    single_file: bool = True,
 ) -> RankRun:
     """Dump text in, ordered ranking text out, top page reported.
 
     The ranking replaces earlier output at ``output_path``, as a rerun of
-    the job should; pass ``mode="errorifexists"`` to refuse instead.
+    the job should; pass ``mode="errorifexists"`` to refuse instead.  It is
+    one text file by default; ``single_file=False`` writes one ordered part
+    per range of ranks instead, so a ranking of billions of pages is not
+    written by a single task.
     """
     start = time.monotonic()
     ranks = rank_lines(scan_text_lines(spark, input_path), rounds, layout)
-    write_ranking_text(ranks, output_path, mode=mode)
+    write_ranking_text(ranks, output_path, mode=mode, single_file=single_file)
     top = max_rank_entity(ranks).first()
     return RankRun(ranks, top, time.monotonic() - start)
 

@@ -70,6 +70,24 @@ def test_ranking_file_is_one_ordered_part(spark, scratch):
     assert close(as_dict(read_ranking_text(spark, out)), ranks_after(pairs, 3))
 
 
+def test_ranking_in_parts_reads_in_order_by_part_name(spark, scratch):
+    # Made-up ranking with many distinct ranks and ties, spread over parts.
+    rows = [(f"u{i:03d}", float((i * 37) % 50)) for i in range(200)]
+    ranks = spark.createDataFrame(rows, "url string, rank double").repartition(7)
+    out = scratch("ranking-parts")
+    # Keep the sort's ranges apart: merged into one, they would make one part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_ranking_text(ranks, out, single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(os.path.join(local(out), "part-*")))
+    assert len(parts) > 1
+    lines = [ln for part in parts for ln in open(part, encoding="utf-8").read().splitlines()]
+    parsed = [(ln.split(" has rank: ")[0], float(ln.split(" has rank: ")[1])) for ln in lines]
+    assert parsed == sorted(rows, key=lambda p: (-p[1], p[0]))
+
+
 def test_existing_output_refused_unless_overwrite(spark, scratch):
     ranks = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "url string, rank double")
     out = scratch("ranking")
