@@ -6,10 +6,6 @@ order, so equal ranks break the same way everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,32 +62,28 @@ def top_k(ranks: DataFrame, k: int) -> DataFrame:
 def with_positions(ranks: DataFrame) -> DataFrame:
     """Every page with its 1-based position in the descending ranking.
 
-    A global sort range-partitions the ranking; it is checkpointed, each
-    partition's row count is taken (one number per partition), and every
-    partition then numbers its own rows from its offset.  No step holds more
-    than one partition of rows.
+    A global sort range-partitions the ranking and is checkpointed, so its
+    partitions and their order are fixed.  Each partition's row count gives
+    its offset (one small row per partition, a bound that holds for any
+    data); a row's position is its partition's offset plus its index within
+    the partition, which ``monotonically_increasing_id`` carries in its low
+    33 bits.  No step holds more than one partition of rows, and everything
+    stays in built-in expressions.
     """
     ordered = durable(sort_ranks(ranks).select("url", "rank"))
-    counts = (
-        ordered.groupBy(F.spark_partition_id().alias("part"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .collect()
+    tagged = ordered.select(
+        "url",
+        "rank",
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    counts = ordered.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    index = F.col("row_id") - F.shiftleft(F.col("part").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "part").select(
+        "url", "rank", (F.col("offset") + index + 1).alias("position")
     )
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["part"]):
-        offsets[row["part"]] = running
-        running += row["rows"]
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start = offsets.get(TaskContext.get().partitionId(), 0)
-        for pdf in batches:
-            n = len(pdf)
-            pdf = pdf.assign(position=range(start + 1, start + n + 1))
-            start += n
-            yield pdf
-
-    return ordered.mapInPandas(number, "url string, rank double, position long")
 
 
 def rank_deciles(ranks: DataFrame) -> DataFrame:

@@ -152,3 +152,17 @@ def test_walkers_covering_every_link_give_no_error(spark, small):
     row = MC.estimate_error(MC.monte_carlo_rank(links, 10, walkers=10**6), PR.pagerank(links, 10)).first()
     assert row.missed_pages == 0 and row.extra_pages == 0
     assert row.max_relative_error < 1e-9
+
+
+def test_positions_run_without_python(spark):
+    from linkrank.operators.reports import with_positions
+
+    # Made-up ranking with ties, spread over several partitions.
+    rows = [(f"u{i:03d}", float(i % 7)) for i in range(60)]
+    ranks = spark.createDataFrame(rows, "url string, rank double").repartition(5)
+    positioned = with_positions(ranks)
+    plan = _executed(positioned)
+    assert "Python" not in plan and "ArrowEval" not in plan
+    got = sorted((r.position, r.url, r.rank) for r in positioned.collect())
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == [(i + 1, u, x) for i, (u, x) in enumerate(want)]
