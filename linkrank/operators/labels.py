@@ -55,20 +55,20 @@ def conflicting_labels(lines: DataFrame) -> DataFrame:
 def label_coverage(ranks: DataFrame, lines: DataFrame, languages=LANGUAGES) -> DataFrame:
     """Per language: ranked pages, how many have a label, and the share."""
     ranked = ranks.select("url").distinct()
-    total = ranked.agg(F.count(F.lit(1)).alias("ranked")).select(F.lit(1).alias("k"), "ranked")
+    total = ranked.count()
     labelled_pages = (
         trimmed_labels(lines).where(F.col("lang").isin(list(languages))).select("url", "lang").distinct()
     )
     labelled = (
         labelled_pages.join(ranked, "url", "left_semi").groupBy("lang").agg(F.count(F.lit(1)).alias("labelled"))
     )
-    langs = lines.sparkSession.createDataFrame([(x, 1) for x in languages], "lang string, k int")
-    out = langs.join(labelled, "lang", "left").join(F.broadcast(total), "k", "left")
+    langs = lines.sparkSession.createDataFrame([(x,) for x in languages], "lang string")
+    out = langs.join(labelled, "lang", "left").select("lang", F.coalesce("labelled", F.lit(0)).alias("labelled"))
     return out.select(
         "lang",
-        "ranked",
-        F.coalesce("labelled", F.lit(0)).alias("labelled"),
-        F.when(F.col("ranked") > 0, F.coalesce("labelled", F.lit(0)) / F.col("ranked")).alias("share"),
+        F.lit(total).cast("long").alias("ranked"),
+        "labelled",
+        (F.col("labelled") / F.lit(total) if total else F.lit(None).cast("double")).alias("share"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.reports import format_rank_lines, max_rank_entity, sort_ranks
+from linkrank.operators.reports import format_rank_lines, sort_ranks
 from linkrank.storage import durable
 
 RANK_LINE = r"^(.*) has rank: (\S+)$"
@@ -56,24 +56,23 @@ def summary_lines(ranks: DataFrame, seconds: float) -> DataFrame:
 
     Line 1 names the top page, ``Max PageRank entity is : ('<url>', <rank>)``,
     with the url in single quotes as is; line 2 is ``Execution Time : <s>
-    seconds``.  When nothing is ranked only the time line is written.
+    seconds``.  When nothing is ranked only the time line is written.  The
+    top page comes from one global reduction, which yields exactly one row
+    even for an empty ranking.
     """
-    spark = ranks.sparkSession
-    top = max_rank_entity(ranks).select(
-        F.lit(1).alias("anchor"),
+    best = ranks.agg(F.min(F.struct((-F.col("rank")).alias("neg"), F.col("url"))).alias("best"))
+    entity_line = F.when(
+        F.col("best").isNotNull(),
         F.concat(
             F.lit("Max PageRank entity is : ('"),
-            F.col("url"),
+            F.col("best.url"),
             F.lit("', "),
-            F.col("rank").cast("string"),
+            (-F.col("best.neg")).cast("string"),
             F.lit(")"),
-        ).alias("entity_line"),
+        ),
     )
-    anchor = spark.range(1).select(F.lit(1).alias("anchor"))
     time_line = F.lit(f"Execution Time : {float(seconds)} seconds")
-    return anchor.join(top, "anchor", "left").select(
-        F.concat_ws("\n", F.col("entity_line"), time_line).alias("value")
-    )
+    return best.select(F.concat_ws("\n", entity_line, time_line).alias("value"))
 
 
 def write_top_summary(ranks: DataFrame, seconds: float, path: str, mode: str = "errorifexists") -> None:
