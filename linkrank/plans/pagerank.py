@@ -45,9 +45,9 @@ the same reason the rounds run with ``spark.sql.shuffle.partitions`` set to
 the layout's partition count: each round's aggregate then hashes the new
 ranks into exactly the partitions the links sit in, whatever the session's
 own setting.  The layout's join of links with their out-degrees needs no
-adaptive skew handling, because heavy sources are split off before it.  Only the final
-layout is written to shared storage; the deduplicated links it is built from
-are cached for the duration of the preparation.
+adaptive skew handling, because heavy sources are split off before it.
+Only the final layout is written to shared storage; the deduplicated links
+it is built from are cached for the duration of the preparation.
 """
 
 from __future__ import annotations
