@@ -44,6 +44,31 @@ def classify_events(events: DataFrame) -> DataFrame:
     )
 
 
+def classified_events(events: DataFrame) -> DataFrame:
+    """Every edit once per ``event_id``, normalised, with ``counted`` and ``reason``.
+
+    ``event_id, event_time, ingest_time, op, src, dst, predicate, reason,
+    counted``: ``op`` is the trimmed, lower-cased operation and ``counted``
+    is true exactly when ``reason`` is null.  Copies of an id are identical,
+    so one deduplication serves both the counted and the set-aside edits.
+    """
+    return (
+        classify_events(events)
+        .dropDuplicates(["event_id"])
+        .select(
+            "event_id",
+            "event_time",
+            "ingest_time",
+            F.col("op_norm").alias("op"),
+            "src",
+            "dst",
+            "predicate",
+            "reason",
+            F.col("reason").isNull().alias("counted"),
+        )
+    )
+
+
 def counted_events(events: DataFrame) -> DataFrame:
     """Counted edits, one per ``event_id``: the clean events table."""
     return (

@@ -368,14 +368,16 @@ def monte_carlo_rank_error(
 def merge_link_events(spark: SparkSession, folder: str) -> DataFrame:
     """The links after every counted edit, written as the current links table.
 
-    Counted edits are written as the events table and the rest, with their
-    reason, as a quarantine table; the merged links are read back.
+    The feed is classified and deduplicated once and written by verdict: the
+    counted edits form the events table and the rest, with their reason, the
+    quarantine.  The counted part is merged into the dump's links and the
+    merged links are read back.
     """
-    events = link_events(spark, folder)
-    EV.counted_events(events).write.parquet(scratch_path(spark, "events"))
-    EV.quarantined_events(events).write.parquet(scratch_path(spark, "quarantined-events"))
+    classified = EV.classified_events(link_events(spark, folder))
+    written = jobs.write_classified_events(classified, scratch_path(spark, "events"))
+    counted = written.where(F.col("counted"))
     out = scratch_path(spark, "current-links")
-    EV.merge_link_events(extract_links(triple_lines(spark, folder)), events).write.parquet(out)
+    EV.apply_edits(extract_links(triple_lines(spark, folder)), EV.latest_edits(counted)).write.parquet(out)
     return spark.read.parquet(out)
 
 

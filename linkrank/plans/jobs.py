@@ -139,6 +139,24 @@ def write_checked_lines(
     return checked.select("source_file", "line_no", "good", "reason")
 
 
+CLASSIFIED_EVENTS_SCHEMA = (
+    "event_id BIGINT, event_time TIMESTAMP, ingest_time TIMESTAMP, op STRING, src STRING, dst STRING, "
+    "predicate STRING, reason STRING, counted BOOLEAN"
+)
+
+
+def write_classified_events(classified: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write classified link edits once, partitioned by whether they count.
+
+    ``classified`` is :func:`linkrank.operators.events.classified_events`.
+    Under ``path`` the folder ``counted=true`` is the clean events table and
+    ``counted=false`` the quarantine of edits that cannot be applied, with
+    their reason.  Returns the written table read back.
+    """
+    classified.write.mode(mode).partitionBy("counted").parquet(path)
+    return classified.sparkSession.read.schema(CLASSIFIED_EVENTS_SCHEMA).parquet(path)
+
+
 # -- resumable runs ---------------------------------------------------------
 
 

@@ -114,3 +114,17 @@ def test_event_tables_match_reference_sql(spark, sf, folder, sql_name, fn):
     want = sorted((tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") and x is not None and not isinstance(x, (int, str)) else x for x in r)
                    for r in duck_for(sf(folder)).execute(getattr(dq, sql_name)).fetchall()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_classified_events_split_into_events_and_quarantine(spark, sf, scratch, folder):
+    from linkrank.plans import jobs
+    from linkrank.sources.tables import link_events
+
+    path = scratch("events")
+    written = jobs.write_classified_events(EV.classified_events(link_events(spark, sf(folder))), path)
+    con = duck_for(sf(folder))
+    counted = {r.event_id for r in spark.read.parquet(path + "/counted=true").collect()}
+    assert counted == {r[0] for r in con.execute(dq.INGEST_LINK_EVENTS_SQL).fetchall()}
+    set_aside = {(r.event_id, r.reason) for r in written.where("NOT counted").collect()}
+    assert set_aside == set(con.execute(dq.QUARANTINE_EVENTS_SQL).fetchall())
