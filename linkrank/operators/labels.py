@@ -36,9 +36,17 @@ def skipped_label_lines(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count(F.when(~F.coalesce(is_label, F.lit(False)), 1)).alias("skipped_lines"))
 
 
-def trimmed_labels(lines: DataFrame) -> DataFrame:
-    """Distinct non-empty labels after trimming: ``url, lang, label``."""
-    rows = label_rows(lines).select("url", "lang", trim_ws(F.col("label")).alias("label"))
+def trimmed_labels(lines: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Distinct non-empty labels after trimming: ``url, lang, label``.
+
+    With ``pages`` (a small ``url`` frame of a known, bounded size, such as a
+    top-k list) only those pages' labels are kept, filtered before anything
+    is shuffled.
+    """
+    rows = label_rows(lines)
+    if pages is not None:
+        rows = rows.join(F.broadcast(pages.select("url")), "url", "left_semi")
+    rows = rows.select("url", "lang", trim_ws(F.col("label")).alias("label"))
     return rows.where(F.col("label") != "").distinct()
 
 
@@ -100,9 +108,13 @@ def labels_per_language(links: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def unlabelled_top_pages(ranks: DataFrame, lines: DataFrame, k: int = 1000) -> DataFrame:
-    """Among the ``k`` best-ranked pages, those with no non-empty label at all."""
+    """Among the ``k`` best-ranked pages, those with no non-empty label at all.
+
+    Only the ``k`` pages' labels are read past the scan: the label lines are
+    filtered against a broadcast of the ``k`` urls first.
+    """
     top = top_k(ranks, k)
-    labelled = trimmed_labels(lines).select("url")
+    labelled = trimmed_labels(lines, top).select("url")
     return top.join(labelled, "url", "left_anti").select("position", "url", "rank")
 
 
@@ -113,9 +125,8 @@ def top_pages_with_labels(ranks: DataFrame, lines: DataFrame, k: int = 100, lang
     """
     top = top_k(ranks, k)
     labels = (
-        trimmed_labels(lines)
+        trimmed_labels(lines, top)
         .where(F.col("lang") == lang)
-        .join(top.select("url"), "url", "left_semi")
         .groupBy("url")
         .agg(F.min("label").alias("label"))
     )
