@@ -23,7 +23,9 @@ about ``max_links_per_key`` links.  Each round sends one copy of a heavy
 page's rank to each of its buckets.  The copies number at most
 ``links / max_links_per_key + heavy pages`` (by default about twice the
 partition count) and travel through an ordinary shuffle: nothing is
-collected on the driver or broadcast per round.
+collected on the driver or broadcast per round.  The list of heavy pages is
+broadcast once, to split their links off; it is held to
+``MAX_HEAVY_SOURCES`` rows by doubling the threshold while it is longer.
 
 Layouts (``layout`` argument):
 
@@ -75,6 +77,9 @@ _KEY_SHARE_OF_PARTITION = 0.5
 _MIN_LINKS_PER_KEY = 10_000
 # Links per partition the balanced layout aims at (about 200 MB of rows).
 LINKS_PER_PARTITION = 2_000_000
+# Most heavy sources the preparation broadcasts to split them off (about
+# 20 MB); beyond it the heavy threshold is raised until the list fits.
+MAX_HEAVY_SOURCES = 200_000
 
 
 @dataclass(frozen=True)
@@ -195,18 +200,23 @@ def prepare_graph(
             max_links_per_key = max(_MIN_LINKS_PER_KEY, fair)
         if max_links_per_key < 1:
             raise ValueError("max_links_per_key must be at least 1")
-        # At most total / max_links_per_key rows, whatever the data.
-        heavy = durable(
-            degrees.where(F.col("out_degree") > max_links_per_key)
-            .select(
-                F.col("src").alias("url"),
-                "out_degree",
-                F.ceil(F.col("out_degree") / F.lit(max_links_per_key)).cast("int").alias("salts"),
+        # At most total / max_links_per_key rows, whatever the data; the
+        # preparation broadcasts this list once, so it is also held to
+        # MAX_HEAVY_SOURCES rows by raising the threshold when needed.
+        heavy_sources = degrees.where(F.col("out_degree") > max_links_per_key).count()
+        while heavy_sources > MAX_HEAVY_SOURCES:
+            max_links_per_key *= 2
+            heavy_sources = degrees.where(F.col("out_degree") > max_links_per_key).count()
+        if heavy_sources:
+            heavy = durable(
+                degrees.where(F.col("out_degree") > max_links_per_key)
+                .select(
+                    F.col("src").alias("url"),
+                    "out_degree",
+                    F.ceil(F.col("out_degree") / F.lit(max_links_per_key)).cast("int").alias("salts"),
+                )
+                .coalesce(1)
             )
-            .coalesce(1)
-        )
-        if heavy.isEmpty():
-            heavy = None
 
     with partitioned_rounds(spark, partitions):
         heavy_edges = None
