@@ -45,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--parts", action="store_true")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("linkrank").getOrCreate()
+    # Reuse a session the caller already runs, and stop only one made here.
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName("linkrank").getOrCreate()
     layout = _layout(args.layout, args.with_partition)
     if args.summary:
         run = jobs.rank_link_dump_summary(spark, args.input, args.output, args.iterations, layout)
@@ -58,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"Top page: {run.top['url']} with rank {run.top['rank']}")
     else:
         print("No page is ranked after the last round.")
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 

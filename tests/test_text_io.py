@@ -141,3 +141,20 @@ def test_resumed_run_equals_uninterrupted(spark, scratch):
             jobs.rank_link_dump_resumable(lines, state, rounds=8, stop_after=stop)
     assert jobs.finished_rounds(spark, state) == list(range(0, 6))
     assert close(as_dict(jobs.rank_link_dump_resumable(lines, state, rounds=8)), ranks_after(pairs, 8))
+
+
+def test_command_line_writes_ranking_and_summary(spark, dump_folder, scratch, capsys):
+    from linkrank.__main__ import main
+
+    plain, _ = dump_folder
+    ranking, summary = scratch("cli-ranking"), scratch("cli-summary")
+    assert main([plain, "2", "false", ranking]) == 0
+    assert main([plain, "2", "TRUE", summary, "--summary"]) == 0
+    assert main([plain, "2", "false", ranking, "--layout", "3", "--parts"]) == 0
+    want = ranks_after(links_of(LINES), 2)
+    assert close(as_dict(read_ranking_text(spark, ranking)), want)
+    top = read_top_summary(spark, summary).collect()
+    best = min(want.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert [r.url for r in top] == [best[0]] and abs(top[0].rank - best[1]) < 1e-12
+    assert "Top page: " + best[0] in capsys.readouterr().out
+    assert not spark.sparkContext._jsc.sc().isStopped()
