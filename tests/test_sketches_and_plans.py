@@ -166,3 +166,16 @@ def test_positions_run_without_python(spark):
     got = sorted((r.position, r.url, r.rank) for r in positioned.collect())
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == [(i + 1, u, x) for i, (u, x) in enumerate(want)]
+
+
+def test_round_settings_are_restored(spark):
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled"))
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        with PR.partitioned_rounds(spark, 3):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+            assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
+        assert spark.conf.get("spark.sql.adaptive.enabled") == before[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
