@@ -69,14 +69,15 @@ from linkrank.storage import durable
 
 Layout = str | int | None
 
+# Links per partition the balanced layout aims at (about 200 MB of rows).
+LINKS_PER_PARTITION = 2_000_000
 # A balanced layout lets one source hold at most this fraction of an average
 # partition's links before its links are spread out.
 _KEY_SHARE_OF_PARTITION = 0.5
-# Sources with at most this many links are never spread out: it only pays
-# for sources that would otherwise dominate a task.
-_MIN_LINKS_PER_KEY = 10_000
-# Links per partition the balanced layout aims at (about 200 MB of rows).
-LINKS_PER_PARTITION = 2_000_000
+# Sources with at most half a target partition of links are never spread
+# out: their rows are a small task on their own, and spreading only pays for
+# sources that would otherwise dominate one.
+_MIN_LINKS_PER_KEY = LINKS_PER_PARTITION // 2
 # Most heavy sources the preparation broadcasts to split them off (about
 # 20 MB); beyond it the heavy threshold is raised until the list fits.
 MAX_HEAVY_SOURCES = 200_000
