@@ -1 +1 @@
-"""Whole jobs: the iterative ranking and the dump-to-report pipelines."""
+"""Whole jobs: the iterative ranking, dump-to-report runs and report queries."""
