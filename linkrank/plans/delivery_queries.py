@@ -255,7 +255,7 @@ SELECT url, rank, CAST(kk.k AS INTEGER) AS rounds FROM r JOIN kk ON r.i = kk.k
 def validate_triple_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each dump line checked against the N-Triples shape, with a reason.
 
-    The checks run once: every line is written with its verdict, the
+    The checks run once: every line is written with its check result, the
     malformed ones (with their reason) forming the quarantine table, and the
     distinct links of the good lines are written as the links table.
     """
@@ -368,7 +368,7 @@ def monte_carlo_rank_error(
 def merge_link_events(spark: SparkSession, folder: str) -> DataFrame:
     """The links after every counted edit, written as the current links table.
 
-    The feed is classified and deduplicated once and written by verdict: the
+    The feed is classified and deduplicated once and written by outcome: the
     counted edits form the events table and the rest, with their reason, the
     quarantine.  The counted part is merged into the dump's links and the
     merged links are read back.

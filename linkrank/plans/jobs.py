@@ -15,7 +15,7 @@
 ``write_links_table``
     Writes the distinct links once, as a table later runs can read.
 ``write_checked_lines``
-    Checks every line of a dump once and writes the lines by verdict, the
+    Checks every line of a dump once and writes the lines by check result, the
     malformed ones being the quarantine table.
 """
 
@@ -118,7 +118,7 @@ CHECKED_LINES_SCHEMA = "source_file STRING, line_no BIGINT, value STRING, reason
 def write_checked_lines(
     checks: DataFrame, checked_path: str, links_path: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:
-    """Write checked dump lines once, partitioned by verdict; optionally their links.
+    """Write checked dump lines once, partitioned by check result; optionally their links.
 
     ``checks`` holds ``source_file, line_no, value, good, reason`` per line
     (see :mod:`linkrank.operators.quality`), so the checks run once.  Under
