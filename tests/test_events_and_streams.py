@@ -101,6 +101,28 @@ def test_streams_survive_restart_and_match_batch(spark, scratch, frames):
     assert daily == [(T0.date(), 1, "<a>", 4)]
 
 
+def test_compacted_edits_give_the_same_links(spark, scratch, frames):
+    _, dump = frames
+    path, edits, compacted, ck = scratch("feed"), scratch("edits"), scratch("compacted"), scratch("ck")
+    thirds = [range(0, 4), range(4, 8), range(8, len(EVENTS))]
+    folds = []
+    for i, chunk in enumerate(thirds):
+        spark.createDataFrame([EVENTS[j] for j in chunk], SCHEMA).coalesce(1).write.parquet(f"{path}/f={i}")
+        LF.track_link_edits(LF.read_feed(spark, path), edits, ck).awaitTermination()
+        if i < 2:
+            folds.append(LF.compact_link_edits(spark, edits, compacted))
+    assert folds[0] is not None and folds[1] > folds[0]
+    plain = {tuple(r) for r in LF.read_latest_edits(spark, edits).collect()}
+    # The last delivery is not folded yet: compaction plus the newer batch.
+    assert {tuple(r) for r in LF.read_latest_edits(spark, edits, compacted).collect()} == plain
+    assert {tuple(r) for r in LF.current_links(dump, edits, compacted).collect()} == CURRENT
+    assert LF.compact_link_edits(spark, edits, compacted) > folds[1]
+    again = LF.compact_link_edits(spark, edits, compacted)
+    assert again == LF.compact_link_edits(spark, edits, compacted)
+    assert {tuple(r) for r in LF.read_latest_edits(spark, edits, compacted).collect()} == plain
+    assert {tuple(r) for r in LF.current_links(dump, edits, compacted).collect()} == CURRENT
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("sql_name,fn", [
     ("INGEST_LINK_EVENTS_SQL", lambda e: EV.counted_events(e)),
