@@ -116,6 +116,12 @@ def test_compacted_edits_give_the_same_links(spark, scratch, frames):
     # The last delivery is not folded yet: compaction plus the newer batch.
     assert {tuple(r) for r in LF.read_latest_edits(spark, edits, compacted).collect()} == plain
     assert {tuple(r) for r in LF.current_links(dump, edits, compacted).collect()} == CURRENT
+    ranking, ck_rank = scratch("ranking"), scratch("ck-rank")
+    LF.refresh_ranking(
+        LF.read_feed(spark, path), dump, scratch("rank-edits"), ranking, ck_rank, rounds=3,
+        compacted_table=scratch("rank-compacted"),
+    ).awaitTermination()
+    assert close(as_dict(LF.read_ranking(spark, ranking)), ranks_after(CURRENT, 3))
     assert LF.compact_link_edits(spark, edits, compacted) > folds[1]
     again = LF.compact_link_edits(spark, edits, compacted)
     assert again == LF.compact_link_edits(spark, edits, compacted)
