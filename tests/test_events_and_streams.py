@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from conftest import duck_for
@@ -156,3 +157,20 @@ def test_classified_events_split_into_events_and_quarantine(spark, sf, scratch,
     assert counted == {r[0] for r in con.execute(dq.INGEST_LINK_EVENTS_SQL).fetchall()}
     set_aside = {(r.event_id, r.reason) for r in written.where("NOT counted").collect()}
     assert set_aside == set(con.execute(dq.QUARANTINE_EVENTS_SQL).fetchall())
+
+
+def test_batch_without_link_edits_keeps_the_ranking(spark, scratch, frames):
+    _, dump = frames
+    path, edits, ranking, ck = scratch("feed"), scratch("edits"), scratch("ranking"), scratch("ck")
+    # The middle delivery holds only edits that cannot be applied.
+    deliveries = [range(0, 5), range(5, 9), range(9, len(EVENTS))]
+    for i, chunk in enumerate(deliveries):
+        spark.createDataFrame([EVENTS[j] for j in chunk], SCHEMA).coalesce(1).write.parquet(f"{path}/f={i}")
+        LF.refresh_ranking(LF.read_feed(spark, path), dump, edits, ranking, ck, rounds=3).awaitTermination()
+    written = sorted(int(p.rsplit("=", 1)[1]) for p in os.listdir(local(ranking)) if p.startswith("batch_id="))
+    assert written == [0, 2]
+    assert close(as_dict(LF.read_ranking(spark, ranking)), ranks_after(CURRENT, 3))
+
+
+def local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
