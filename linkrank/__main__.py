@@ -36,13 +36,13 @@ def _layout(text: str | None, flag: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linkrank", description=__doc__.split("\n\n")[0])
-    parser.add_argument("input")
-    parser.add_argument("iterations", type=int)
-    parser.add_argument("with_partition")
-    parser.add_argument("output")
-    parser.add_argument("--summary", action="store_true")
-    parser.add_argument("--layout")
-    parser.add_argument("--parts", action="store_true")
+    parser.add_argument("input", help="file, folder or glob of N-Triples text, plain or .bz2")
+    parser.add_argument("iterations", type=int, help="number of ranking rounds (0 gives the seeds)")
+    parser.add_argument("with_partition", help="'true' in any letter case hash-partitions the links on url")
+    parser.add_argument("output", help="folder for the ranking (or the summary); replaced if present")
+    parser.add_argument("--summary", action="store_true", help="write only the top page and the elapsed time")
+    parser.add_argument("--layout", help="none, url or a partition count; overrides with_partition")
+    parser.add_argument("--parts", action="store_true", help="write one ordered part per range of ranks")
     args = parser.parse_args(argv)
 
     # Reuse a session the caller already runs, and stop only one made here.
