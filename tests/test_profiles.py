@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,3 +59,21 @@ def test_graph_profile_of_lines_and_of_nothing(spark):
     }
     empty = spark.createDataFrame([], "value string")
     assert P.graph_profile(empty).first().asDict() == dict.fromkeys(row, 0)
+
+
+def _scans_of(df, column: str) -> int:
+    # The plan before execution; an executed adaptive plan prints its final
+    # and its initial form, which would list every scan twice.
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan \w+ \[([^\]]*)\]", plan)
+    return sum(1 for cols in scans if column in [c.split("#")[0].strip() for c in cols.split(",")])
+
+
+def test_profiles_read_the_dump_text_once(spark, sf):
+    from linkrank.plans import graph_queries as gq
+
+    folder = sf("sf0.001")
+    for query in (gq.graph_profile, gq.sink_pages, gq.self_loops, gq.degree_histogram,
+                  gq.file_line_profile, gq.predicate_counts):
+        df = query(spark, folder)
+        assert _scans_of(df, "value") == 1, query.__name__
