@@ -179,3 +179,15 @@ def test_round_settings_are_restored(spark):
         assert spark.conf.get("spark.sql.adaptive.enabled") == before[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before[0])
+
+
+def test_checkpoints_keep_their_partitioning_and_scratch_paths_are_fresh(spark):
+    from linkrank.storage import checkpoint_dir, durable, scratch_path
+
+    rows = spark.range(100).selectExpr("id % 7 as k", "id as v")
+    with PR.partitioned_rounds(spark, 4):
+        cut = durable(rows.repartition(4, "k"))
+        plan = _executed(cut.groupBy("k").count())
+    assert "Exchange" not in plan, plan
+    first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert first != second and first.startswith(checkpoint_dir(spark).rstrip("/"))
