@@ -71,11 +71,12 @@ def permuted(index: Column, n: Column, key: Column, rounds: int = 24) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swap)
 
 
-def place_texts(docs: DataFrame, rows_per_run: int = 4096) -> DataFrame:
+def place_texts(docs: DataFrame, rows_per_run: int = 512) -> DataFrame:
     """Add ``size`` and ``start``, the words of the text's source before it.
 
     Rows of a source are spread over runs by a hash and summed in two steps, so
-    a large source is never sorted in one task.
+    a large source is never sorted in one task.  Joins here are shuffled: tables
+    of runs, blocks and spans grow with the corpus, whatever their estimated size.
     """
     sized = docs.withColumn("run", F.pmod(F.xxhash64("doc_id", "size"), F.lit(max(1, math.ceil(docs.count() / rows_per_run)))))
     runs = sized.groupBy("source", "run").agg(F.sum("size").alias("run_size"))
@@ -83,7 +84,7 @@ def place_texts(docs: DataFrame, rows_per_run: int = 4096) -> DataFrame:
     runs = runs.select(F.col("source").alias("run_source"), F.col("run").alias("run_number"), F.coalesce(F.sum("run_size").over(before), F.lit(0)).alias("run_start"))
     within = Window.partitionBy("source", "run").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     inside = sized.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    joined = inside.join(runs, inside["source"].eqNullSafe(runs["run_source"]) & (inside["run"] == runs["run_number"]))
+    joined = inside.join(runs.hint("merge"), inside["source"].eqNullSafe(runs["run_source"]) & (inside["run"] == runs["run_number"]))
     return joined.withColumn("start", F.col("run_start") + F.col("inside")).drop("run", "inside", "run_source", "run_number", "run_start")
 
 
@@ -130,7 +131,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     last = F.floor((F.col("start") + F.col("size") - 1) / block)
     pieces = placed.where("size > 0").withColumn("block_no", F.explode(F.sequence(F.floor(F.col("start") / block), last)))
     b = blocks.select(F.col("source").alias("from"), F.col("block_no").alias("number"), "shard", "pass_no", "length")
-    met = pieces.join(b, pieces["source"].eqNullSafe(b["from"]) & (pieces["block_no"] == b["number"]))
+    met = pieces.join(b.hint("merge"), pieces["source"].eqNullSafe(b["from"]) & (pieces["block_no"] == b["number"]))
     at = F.greatest(F.col("start"), F.col("block_no") * block)
     end = F.least(F.col("start") + F.col("size"), F.col("block_no") * block + F.col("length"))
     spans = met.select("doc_id", "source", "start", "size", "shard", "pass_no", (at - F.col("start")).alias("word"), (end - at).alias("length")).where("length > 0")
@@ -142,7 +143,7 @@ def words_taken(placed: DataFrame, targets: DataFrame, spans: DataFrame) -> Data
     key = ["doc_id", "source", "start", "size"]
     taken = spans.groupBy(*key).agg(F.sum("length").alias("n")).select(*(F.col(x).alias(f"_{x}") for x in key), "n")
     same = reduce(Column.__and__, (placed[x].eqNullSafe(taken[f"_{x}"]) for x in key))
-    counted = placed.join(taken, same & (placed["size"] > 0), "left")
+    counted = placed.join(taken.hint("merge"), same & (placed["size"] > 0), "left")
     per_source = targets.withColumnRenamed("source", "of")
     return counted.join(per_source, counted["source"].eqNullSafe(per_source["of"])).select("doc_id", "source", "size", "source_size", "target", F.coalesce("n", F.lit(0)).cast("bigint").alias("taken"))
 
@@ -164,6 +165,6 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     texts = docs.withColumn("row", row).withColumn("row", F.struct(F.col("row").alias("doc_id"), F.row_number().over(same).alias("number")))
     words = F.regexp_extract_all("text", F.lit("[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"), F.lit(0))
     part = F.array_join(F.flatten(F.transform("spans", lambda s: F.slice("words", (s["word"] + 1).cast("int"), s["length"].cast("int")))), "")
-    joined = texts.join(named, texts["row"] == named["of"]).withColumn("words", F.when(~F.col("whole"), words))
+    joined = texts.join(named.hint("merge"), texts["row"] == named["of"]).withColumn("words", F.when(~F.col("whole"), words))
     out = joined.withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(part)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
