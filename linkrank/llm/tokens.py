@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,32 +19,56 @@ from tokenizers import Tokenizer
 #: A blank between white space (or the end) on both sides: there, pieces depend on their neighbours.
 BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
 
+#: Characters whose pieces are held at once.
+TEXT_SIZE = 1 << 20
+
 
 class TokenIds:
     """Ids of texts under one tokenizer file, without special tokens."""
 
-    def __init__(self, path: str, kept_pieces: int = 1_500_000):
+    def __init__(self, path: str, kept_pieces: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.has_blank = np.array(["Ġ" in (self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.kept_pieces = kept_pieces
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids of pieces, each with the blank before it.
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        Pieces hold no other blank, so many are encoded as one text and told
+        apart by the tokens that have one.
+        """
+        plain = [x for x in pieces if x and not x[0].isspace()]
+        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)] + [[x] for x in pieces if not x or x[0].isspace()]
+        for group, ids in zip(groups, self._encode([" " + " ".join(x) for x in groups]), strict=True):
+            starts = np.flatnonzero(self.has_blank[ids]).tolist() if len(group) > 1 else [0]
+            self.known.update(zip(group, [ids[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)], strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as arrays of the narrowest type that holds the vocabulary."""
+        first = 0
+        while first < len(texts):  # few texts at a time, as their pieces take many times their room
+            last, size = first, 0
+            while last < len(texts) and size < TEXT_SIZE:
+                size += len(texts[last])
+                last += 1
+            yield from self._encode_some(texts[first:last])
+            first = last
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         cut = [None if BLANK_RUN.search(x) else x.split(" ") for x in texts]
         distinct = set().union(*(x[1:] for x in cut if x))
         if len(self.known) + len(distinct) > self.kept_pieces:
             self.known.clear()
-        fresh = [x for x in distinct if x not in self.known]
-        self.known.update(zip(fresh, self._encode([" " + x for x in fresh]), strict=True))
+        self._learn([x for x in distinct if x not in self.known])
         starts = self._encode([text if pieces is None else pieces[0] for text, pieces in zip(texts, cut, strict=True)])
-        found = [start + b"".join(map(self.known.__getitem__, (pieces or ())[1:])) for start, pieces in zip(starts, cut, strict=True)]
+        found = [start.tobytes() + b"".join(map(self.known.__getitem__, (pieces or ())[1:])) for start, pieces in zip(starts, cut, strict=True)]
         return [np.frombuffer(x, self.dtype) for x in found]
 
 
