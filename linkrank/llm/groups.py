@@ -15,7 +15,12 @@ def components(links: DataFrame) -> DataFrame:
     that label, until nothing changes; distances halve each time.  Frequent ids
     are summed before they are shuffled and split by adaptive joins.
     """
-    both = durable(links.where("a != b").select("a", "b").unionAll(links.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    # Linking all smaller neighbours of an id to the smallest of them leaves far fewer links.
+    lowest = ordered.groupBy("b").agg(F.min("a").alias("m"))
+    fewer = ordered.join(lowest, "b").select(F.col("m").alias("a"), F.col("a").alias("b")).where("a != b").unionAll(lowest.select(F.col("m").alias("a"), "b")).distinct()
+    fewer = durable(fewer)
+    both = fewer.unionAll(fewer.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = durable(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("id"), F.least("a", "m").alias("component")))
     while True:
         near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))

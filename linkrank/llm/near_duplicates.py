@@ -180,10 +180,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = durable(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")))
     bands = sets.select("id", "registers").mapInArrow(_bands, "band bigint, id bigint")
-    # Every member of a band meets its smallest and its largest id, not all others.
-    ends = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    met = bands.join(ends, "band").select("id", F.explode(F.array("low", "high")).alias("other")).where("id != other")
-    pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    # Every member of a band meets its smallest id, not all others; linked pairs
+    # share some ten bands, and rarely one with a smaller id that is unlike both.
+    smallest = bands.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    pairs = bands.withColumnRenamed("id", "b").join(smallest, "band").where("a < b").select("a", "b").distinct()
     a, b = (sets.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
     near = pairs.join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb").mapInArrow(_plausible, "a bigint, b bigint")
     cells = comparison_cells(components(near))
