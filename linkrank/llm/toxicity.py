@@ -210,7 +210,7 @@ def document_mass(field: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000) -> Field:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_clean: int = 2000) -> Field:
     """Train on at most so many toxic and clean labelled documents, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels and null texts are left
