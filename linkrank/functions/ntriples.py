@@ -25,12 +25,16 @@ LABEL_PREDICATE = "<http://kb.example/ontology/label>"
 
 # A label-shaped line: <S> <P> "L"@tag . or <S> <P> "L" . with single spaces.
 # Groups: 1 subject, 2 predicate, 3 literal body (still escaped), 4 tag.
-LABEL_LINE = "(?U)^(" + IRI + ") (" + IRI + r') "((?:[^"\\]|\\(?s:.))*)"(?:@([A-Za-z0-9-]+))? \.\z'
+LABEL_LINE = "(?U)^(" + IRI + ") (" + IRI + r') "([^"\\]*+(?:\\(?s:.)[^"\\]*+)*+)"(?:@([A-Za-z0-9-]+))? \.\z'
 
 # Tokens of an escaped literal body: a run of \uXXXX escapes, any other
 # backslash escape, or a stretch of plain text.
 _LITERAL_TOKEN = r"(?:\\u[0-9A-Fa-f]{4})+|\\(?s:.)|[^\\]+"
 
+# A surrogate escape without its other half.
+_HIGH, _LOW = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}", r"\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+_LONE_SURROGATE = f"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
+
 
 def strip_one_cr(value: Column) -> Column:
     """The line without one trailing carriage return."""
@@ -52,13 +56,14 @@ def decode_literal(body: Column) -> Column:
     """Decode ``\\"``, ``\\\\`` and ``\\uXXXX`` escapes of a literal body.
 
     Runs of ``\\uXXXX`` are decoded together as UTF-16, so surrogate pairs
-    become one character; other escapes are kept as written.
+    become one character and a lone half becomes U+FFFD; other escapes are
+    kept as written.
     """
     parts = F.regexp_extract_all(body, F.lit(_LITERAL_TOKEN), 0)
 
     def decode(t: Column) -> Column:
         return (
-            F.when(t.startswith("\\u"), F.decode(F.unhex(F.regexp_replace(t, r"\\u", "")), "UTF-16BE"))
+            F.when(t.startswith("\\u"), F.decode(F.unhex(F.regexp_replace(F.regexp_replace(t, _LONE_SURROGATE, r"\\uFFFD"), r"\\u", "")), "UTF-16BE"))
             .when(t == F.lit('\\"'), F.lit('"'))
             .when(t == F.lit("\\\\"), F.lit("\\"))
             .otherwise(t)

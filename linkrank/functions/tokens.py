@@ -52,12 +52,12 @@ def token(toks: Column, position: int) -> Column:
     return F.get(toks, position - 1)
 
 
-def checked_destination(toks: Column, value: Column) -> Column:
-    """Token 3, failing the job with the offending line when it is missing.
+def checked_tokens(value: Column) -> Column:
+    """The tokens of a dump line, failing the job with the line when it has fewer than three.
 
-    A dump line with fewer than three tokens cannot name a link; rather than
-    dropping it silently the job stops and names the line.
+    Such a line cannot name a link; rather than dropping it silently the job
+    stops and names it, whichever of its tokens is read.
     """
-    return F.when(F.size(toks) >= 3, token(toks, 3)).otherwise(
-        F.raise_error(F.concat(F.lit("dump line has fewer than three tokens: "), value))
-    )
+    toks = tokens(value)
+    short = F.raise_error(F.concat(F.lit("dump line has fewer than three tokens: "), value))
+    return F.when(F.size(toks) >= 3, toks).otherwise(short.cast("array<string>"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.tokens import checked_destination, token, tokens
+from linkrank.functions.tokens import checked_tokens, token
 
 
 def extract_links(lines: DataFrame, *keep: str) -> DataFrame:
@@ -25,22 +25,22 @@ def extract_links(lines: DataFrame, *keep: str) -> DataFrame:
     tokens fails the job and names the line.  Extra columns named in ``keep``
     are carried through.
     """
-    toks = tokens(F.col("value"))
+    toks = checked_tokens(F.col("value"))
     return lines.select(
         *keep,
         token(toks, 1).alias("src"),
-        checked_destination(toks, F.col("value")).alias("dst"),
+        token(toks, 3).alias("dst"),
     )
 
 
 def extract_triples(lines: DataFrame, *keep: str) -> DataFrame:
     """Like :func:`extract_links`, plus token 2 as ``predicate``."""
-    toks = tokens(F.col("value"))
+    toks = checked_tokens(F.col("value"))
     return lines.select(
         *keep,
         token(toks, 1).alias("src"),
         token(toks, 2).alias("predicate"),
-        checked_destination(toks, F.col("value")).alias("dst"),
+        token(toks, 3).alias("dst"),
     )
 
 

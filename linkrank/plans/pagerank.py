@@ -23,9 +23,8 @@ about ``max_links_per_key`` links.  Each round sends one copy of a heavy
 page's rank to each of its buckets.  The copies number at most
 ``links / max_links_per_key + heavy pages`` (by default about twice the
 partition count) and travel through an ordinary shuffle: nothing is
-collected on the driver or broadcast per round.  The list of heavy pages is
-broadcast once, to split their links off; it is held to
-``MAX_HEAVY_SOURCES`` rows by doubling the threshold while it is longer.
+collected on the driver or broadcast per round.  Links of heavy pages are split
+off once, by an adaptive join that divides large keys.
 
 Layouts (``layout`` argument):
 
@@ -78,9 +77,6 @@ _KEY_SHARE_OF_PARTITION = 0.5
 # out: their rows are a small task on their own, and spreading only pays for
 # sources that would otherwise dominate one.
 _MIN_LINKS_PER_KEY = LINKS_PER_PARTITION // 2
-# Most heavy sources the preparation broadcasts to split them off (about
-# 20 MB); beyond it the heavy threshold is raised until the list fits.
-MAX_HEAVY_SOURCES = 200_000
 
 
 @dataclass(frozen=True)
@@ -201,37 +197,20 @@ def prepare_graph(
             max_links_per_key = max(_MIN_LINKS_PER_KEY, fair)
         if max_links_per_key < 1:
             raise ValueError("max_links_per_key must be at least 1")
-        # At most total / max_links_per_key rows, whatever the data; the
-        # preparation broadcasts this list once, so it is also held to
-        # MAX_HEAVY_SOURCES rows by raising the threshold when needed.
-        heavy_sources = degrees.where(F.col("out_degree") > max_links_per_key).count()
-        while heavy_sources > MAX_HEAVY_SOURCES:
-            max_links_per_key *= 2
-            heavy_sources = degrees.where(F.col("out_degree") > max_links_per_key).count()
-        if heavy_sources:
-            heavy = durable(
-                degrees.where(F.col("out_degree") > max_links_per_key)
-                .select(
-                    F.col("src").alias("url"),
-                    "out_degree",
-                    F.ceil(F.col("out_degree") / F.lit(max_links_per_key)).cast("int").alias("salts"),
-                )
-                .coalesce(1)
-            )
+        over = F.col("out_degree") > max_links_per_key
+        if not degrees.where(over).isEmpty():
+            salts = F.ceil(F.col("out_degree") / F.lit(max_links_per_key)).cast("int")
+            heavy = durable(degrees.where(over).select(F.col("src").alias("url"), "out_degree", salts.alias("salts")))
+            # Written while adaptive execution is on, so that a hot source's links are divided.
+            marked = durable(pairs.join(heavy, pairs["src"] == heavy["url"], "left").select("src", "dst", "out_degree", "salts"))
 
     with partitioned_rounds(spark, partitions):
         heavy_edges = None
         ordinary = pairs
         if heavy is not None:
-            # Split off once at preparation; the list is bounded as above.
-            is_heavy = pairs["src"] == heavy["url"]
-            ordinary = pairs.join(F.broadcast(heavy), is_heavy, "left_anti")
-            spread = pairs.join(F.broadcast(heavy), is_heavy).select(
-                "src",
-                F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-                "dst",
-                "out_degree",
-            )
+            ordinary = marked.where("salts IS NULL").select("src", "dst")
+            salt = F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")
+            spread = marked.where("salts IS NOT NULL").select("src", salt.alias("salt"), "dst", "out_degree")
             heavy_edges = durable(spread.repartition(partitions, "src", "salt"))
             heavy = durable(heavy.repartition(partitions, "url"))
         # Every remaining source holds at most max_links_per_key links (or

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.ntriples import strip_one_cr
 from linkrank.operators.reports import format_rank_lines, sort_ranks
 from linkrank.storage import durable
 
@@ -20,8 +21,12 @@ SUMMARY_TOP_LINE = r"^Max PageRank entity is : \('(.*)', (\S+)\)$"
 
 
 def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every line of every file under ``path`` as ``value STRING``."""
-    return spark.read.text(path).select("value")
+    """Every line of every file under ``path`` as ``value STRING``.
+
+    Lines end at a line feed, with one carriage return before it dropped; a
+    carriage return inside a line stays.
+    """
+    return spark.read.text(path, lineSep="\n").select(strip_one_cr(F.col("value")).alias("value"))
 
 
 def write_ranking_text(

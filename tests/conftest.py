@@ -10,14 +10,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-TABLES = ("triple_lines", "label_lines", "link_events", "dump_files", "lineitem", "orders")
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -56,13 +53,3 @@ def scratch(spark):
     from linkrank.storage import scratch_path
 
     return lambda name: scratch_path(spark, name)
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

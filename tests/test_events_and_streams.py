@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import duck_for
+from duck_tables import duck_for
 from model import as_dict, close, ranks_after
 
 from linkrank.operators import events as EV

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import duck_for
+from duck_tables import duck_for
 
 from linkrank.operators import labels as LB
 from linkrank.operators import quality as Q

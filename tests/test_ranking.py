@@ -142,14 +142,11 @@ def test_top_stability_matches_model(spark, graph):
         assert (g[1] is None and w[1] is None) or abs(g[1] - w[1]) < 1e-12
 
 
-def test_heavy_list_held_to_its_limit(spark, monkeypatch):
-    import linkrank.plans.pagerank as PR
-
-    # Three sources with 4, 6 and 12 links; only one may be split off.
+def test_every_heavy_source_is_split(spark):
+    # Three sources with 4, 6 and 12 links, all above the limit of 3.
     pairs = [("h1", f"a{i}") for i in range(4)] + [("h2", f"b{i}") for i in range(6)]
     pairs += [("h3", f"c{i}") for i in range(12)] + [(f"c{i}", "h1") for i in range(12)]
     links = spark.createDataFrame(pairs, "src string, dst string")
-    monkeypatch.setattr(PR, "MAX_HEAVY_SOURCES", 1)
     graph = prepare_graph(links, None, max_links_per_key=3)
-    assert [(r.url, r.salts) for r in graph.heavy.collect()] == [("h3", 2)]
+    assert sorted((r.url, r.salts) for r in graph.heavy.collect()) == [("h1", 2), ("h2", 2), ("h3", 4)]
     assert close(as_dict(pagerank(links, 4, max_links_per_key=3)), ranks_after(pairs, 4))
