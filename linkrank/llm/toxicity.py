@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.llm.words import Words, find_words
+from linkrank.llm.words import Words, find_words, slices
 
 #: A word begins with so many bytes that may mark it, besides its whole form.
 HEADS = (4, 6)
@@ -231,7 +231,7 @@ def score_toxicity(docs: DataFrame, field: Field) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             words = find_words(batch.column(1), blanks=PUNCTUATION, heads=HEADS)
             mass, found = document_mass(field, words)
             toxic = np.r_[False, found >= 0.5, False]
