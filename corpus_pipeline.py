@@ -24,8 +24,10 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
     field = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # whole rows travel along, so none is joined back
-    return score_toxicity(rows, field).where(F.col("score") < TOXIC).select("doc_id.*")
+    # The other columns travel along with each text, so no row is joined back.
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    scored = score_toxicity(docs.select(others.alias("doc_id"), "text"), field, with_text=True)
+    return scored.where(F.col("score") < TOXIC).select("doc_id.*", "text").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

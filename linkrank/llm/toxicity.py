@@ -206,6 +206,8 @@ def document_mass(field: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return _mass(found, words.first), found
 
 
+#: Bytes of text scored at a time; a worker needs some thirty times as much memory.
+SLICE = 1 << 22
 #: ASCII without letters and digits.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -223,15 +225,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, mos
     return fit(found["text"].combine_chunks() if len(found) else pa.array([], pa.string()), found["toxic"].to_numpy().astype(np.int64))
 
 
-def score_toxicity(docs: DataFrame, field: Field) -> DataFrame:
+def score_toxicity(docs: DataFrame, field: Field, with_text: bool = False) -> DataFrame:
     """Score every ``text``: ``doc_id``, ``score`` (0 to 1) and ``spans`` of toxic words.
 
     Spans are (start, end) in bytes of the UTF-8 text.  A null or empty text has
-    no spans and the lowest score; other columns are left out.
+    no spans and the lowest score; other columns are left out, but for ``text``
+    itself where ``with_text`` asks for it.
     """
 
+    kept = ["doc_id", "text"] if with_text else ["doc_id"]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most_bytes=SLICE)):
             words = find_words(batch.column(1), blanks=PUNCTUATION, heads=HEADS)
             mass, found = document_mass(field, words)
             toxic = np.r_[False, found >= 0.5, False]
@@ -244,7 +249,7 @@ def score_toxicity(docs: DataFrame, field: Field) -> DataFrame:
             spans = pa.StructArray.from_arrays([pa.array(words.starts[begin] - from_bytes), pa.array(words.ends[end] - from_bytes)], ["start", "end"])
             bounds = pa.array(np.searchsorted(begin, words.first).astype(np.int32))
             curve = 1 / (1 + np.exp(-(field.curve[0] + field.curve[1] * np.log1p(mass))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(curve), pa.ListArray.from_arrays(bounds, spans)], ["doc_id", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(curve), pa.ListArray.from_arrays(bounds, spans)], [*kept, "score", "spans"])
 
-    schema = StructType([*docs.select("doc_id").schema, *StructType.fromDDL("score double, spans array<struct<start: bigint, end: bigint>>")])
+    schema = StructType([*docs.select(*kept).schema, *StructType.fromDDL("score double, spans array<struct<start: bigint, end: bigint>>")])
     return docs.select("doc_id", "text").mapInArrow(score, schema)
