@@ -107,14 +107,12 @@ def latest_edits(counted: DataFrame) -> DataFrame:
 def apply_edits(links: DataFrame, latest: DataFrame) -> DataFrame:
     """The current links: the dump's links with each pair's winning edit applied.
 
-    The result holds each pair once (untouched pairs are distinct and
-    exclude every edited pair; ``latest`` has one row per pair), so it can be
-    ranked without deduplicating it again.
+    The result holds each pair once (both sides have one row per pair), so it
+    can be ranked without deduplicating it again.  One outer join reads each
+    side once.
     """
-    base = distinct_links(links)
-    untouched = base.join(latest.select("src", "dst"), ["src", "dst"], "left_anti")
-    added = latest.where(F.col("op") == "add").select("src", "dst")
-    return untouched.unionByName(added)
+    edited = distinct_links(links).join(latest.select("src", "dst", "op"), ["src", "dst"], "full_outer")
+    return edited.where(F.coalesce("op", F.lit("add")) == "add").select("src", "dst")
 
 
 def merge_link_events(links: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ of ``u`` in ``E``::
 
 Pages that receive nothing in a round drop out, rank that reaches a page with
 no outgoing link is lost, and ranks are never normalised.  These functions
-spell out one round on neighbour lists; the iterative job in
-:mod:`linkrank.plans.pagerank` runs the same arithmetic on flat link rows.
+spell out one round on flat link rows; the iterative job in
+:mod:`linkrank.plans.pagerank` runs the same arithmetic on links laid out once.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ DAMPING = 0.85
 BASE = 0.15
 
 
-def seed_ranks(adjacency: DataFrame) -> DataFrame:
-    """Rank 1.0 for every page that links somewhere (``url, rank``)."""
-    return adjacency.select("url", F.lit(1.0).alias("rank"))
+def seed_ranks(sources: DataFrame) -> DataFrame:
+    """Rank 1.0 for every page that links somewhere (``url, rank``), from one row per source."""
+    return sources.select("url", F.lit(1.0).alias("rank"))
 
 
 def join_links_ranks(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -39,12 +39,14 @@ def join_links_ranks(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
     return adjacency.join(ranks, "url", "inner").select("url", "neighbors", "rank")
 
 
-def spread_contributions(ranked_adjacency: DataFrame) -> DataFrame:
-    """One ``(url, contrib)`` row per link: an equal share of the source's rank."""
-    return ranked_adjacency.select(
-        F.explode("neighbors").alias("url"),
-        (F.col("rank") / F.size("neighbors")).alias("contrib"),
-    )
+def spread_contributions(links: DataFrame, degrees: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One ``(url, contrib)`` row per link: an equal share of the source's rank.
+
+    ``links`` are distinct and ``degrees`` their out-degrees.  Shares are worked
+    out once per source, so a source's links are never gathered in one row.
+    """
+    shares = degrees.join(ranks, "url").select(F.col("url").alias("src"), (F.col("rank") / F.col("out_degree")).alias("contrib"))
+    return links.join(shares, "src").select(F.col("dst").alias("url"), "contrib")
 
 
 def sum_contributions(contributions: DataFrame) -> DataFrame:
@@ -57,6 +59,6 @@ def damp_ranks(summed: DataFrame, damping: float = DAMPING, base: float = BASE)
     return summed.select("url", (F.col("contrib") * damping + base).alias("rank"))
 
 
-def rank_round(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One full round on neighbour lists: join, spread, sum and damp."""
-    return damp_ranks(sum_contributions(spread_contributions(join_links_ranks(adjacency, ranks))))
+def rank_round(links: DataFrame, degrees: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One full round on distinct links: spread, sum and damp."""
+    return damp_ranks(sum_contributions(spread_contributions(links, degrees, ranks)))

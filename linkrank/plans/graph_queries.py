@@ -22,7 +22,7 @@ from linkrank.plans import pagerank as PR
 from linkrank.plans.pagerank import pagerank, prepare_graph, run_rounds, seed
 from linkrank.sources import text as TXT
 from linkrank.sources.tables import triple_lines
-from linkrank.storage import scratch_path
+from linkrank.storage import durable, scratch_path
 
 # ---------------------------------------------------------------------------
 # Reference SQL building blocks (DuckDB dialect).
@@ -208,27 +208,30 @@ def in_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Rank 1.0 for every page that links somewhere."""
-    return R.seed_ranks(L.adjacency_lists(_links(spark, folder)))
+    return R.seed_ranks(L.out_degree(_links(spark, folder)))
+
+
+def _first_round(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct links, saved once so that the dump is read once, with out-degrees and starting ranks."""
+    links = durable(L.distinct_links(_links(spark, folder)))
+    degrees = links.groupBy(F.col("src").alias("url")).agg(F.count(F.lit(1)).alias("out_degree"))
+    degrees = durable(degrees)
+    return links, degrees, R.seed_ranks(degrees)
 
 
 def spread_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Each link's share of its source's starting rank, sent to the destination."""
-    adjacency = L.adjacency_lists(_links(spark, folder))
-    return R.spread_contributions(R.join_links_ranks(adjacency, R.seed_ranks(adjacency)))
+    return R.spread_contributions(*_first_round(spark, folder))
 
 
 def sum_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Total starting-rank share each destination receives."""
-    adjacency = L.adjacency_lists(_links(spark, folder))
-    return R.sum_contributions(
-        R.spread_contributions(R.join_links_ranks(adjacency, R.seed_ranks(adjacency)))
-    )
+    return R.sum_contributions(R.spread_contributions(*_first_round(spark, folder)))
 
 
 def damp_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks after one round: damped sums of the starting shares."""
-    adjacency = L.adjacency_lists(_links(spark, folder))
-    return R.rank_round(adjacency, R.seed_ranks(adjacency))
+    return R.rank_round(*_first_round(spark, folder))
 
 
 def join_links_ranks(spark: SparkSession, folder: str) -> DataFrame:

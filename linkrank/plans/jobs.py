@@ -215,7 +215,7 @@ def rank_link_dump_resumable(
     if not _exists(spark, f"{links_path}/_SUCCESS"):
         write_links_table(lines, links_path)
     links = spark.read.parquet(links_path)
-    graph = prepare_graph(links, layout)
+    graph = prepare_graph(links, layout, deduplicate=False)
 
     done = [k for k in finished_rounds(spark, state_dir) if k <= rounds]
     if done:

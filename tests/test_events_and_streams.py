@@ -77,13 +77,13 @@ def test_streams_survive_restart_and_match_batch(spark, scratch, frames):
     events, dump = frames
     path = scratch("feed")
     halves = [range(0, 6), range(6, len(EVENTS))]
-    tables = {n: scratch(n) for n in ("events", "quarantine", "edits", "hourly", "late", "daily", "ranking")}
+    tables = {n: scratch(n) for n in ("events", "quarantine", "links", "hourly", "late", "daily", "ranking")}
     cks = {n: scratch("ck-" + n) for n in ("ingest", "edits", "hourly", "late", "daily", "rank")}
     for i, chunk in enumerate(halves):
         spark.createDataFrame([EVENTS[j] for j in chunk], SCHEMA).coalesce(1).write.parquet(f"{path}/f={i}")
         feed = LF.read_feed(spark, path)
         LF.ingest_link_events(feed, tables["events"], tables["quarantine"], cks["ingest"]).awaitTermination()
-        LF.refresh_ranking(LF.read_feed(spark, path), dump, tables["edits"], tables["ranking"], cks["rank"], rounds=4).awaitTermination()
+        LF.refresh_ranking(LF.read_feed(spark, path), dump, tables["links"], tables["ranking"], cks["rank"], rounds=4).awaitTermination()
         LF.count_hourly_edits(LF.read_feed(spark, path), tables["hourly"], cks["hourly"]).awaitTermination()
         LF.report_late_events(LF.read_feed(spark, path), tables["late"], cks["late"]).awaitTermination()
         LF.count_daily_page_edits(LF.read_feed(spark, path), tables["daily"], cks["daily"]).awaitTermination()
@@ -92,7 +92,7 @@ def test_streams_survive_restart_and_match_batch(spark, scratch, frames):
     assert got_events == sorted(tuple(r) for r in EV.counted_events(events).collect())
     assert {tuple(r) for r in LF.read_quarantine(spark, tables["quarantine"]).collect()} == {
         (6, "op"), (7, "form"), (8, "op"), (9, "missing")}
-    assert {tuple(r) for r in LF.current_links(dump, tables["edits"]).collect()} == CURRENT
+    assert {tuple(r) for r in LF.read_links(spark, tables["links"]).collect()} == CURRENT
     assert close(as_dict(LF.read_ranking(spark, tables["ranking"])), ranks_after(CURRENT, 4))
     hourly = {(r.window_start, r.op): r.edits for r in LF.read_hourly_edits(spark, tables["hourly"]).collect()}
     assert hourly == {(T0, "add"): 3, (T0, "remove"): 4}
@@ -117,12 +117,6 @@ def test_compacted_edits_give_the_same_links(spark, scratch, frames):
     # The last delivery is not folded yet: compaction plus the newer batch.
     assert {tuple(r) for r in LF.read_latest_edits(spark, edits, compacted).collect()} == plain
     assert {tuple(r) for r in LF.current_links(dump, edits, compacted).collect()} == CURRENT
-    ranking, ck_rank = scratch("ranking"), scratch("ck-rank")
-    LF.refresh_ranking(
-        LF.read_feed(spark, path), dump, scratch("rank-edits"), ranking, ck_rank, rounds=3,
-        compacted_table=scratch("rank-compacted"),
-    ).awaitTermination()
-    assert close(as_dict(LF.read_ranking(spark, ranking)), ranks_after(CURRENT, 3))
     assert LF.compact_link_edits(spark, edits, compacted) > folds[1]
     again = LF.compact_link_edits(spark, edits, compacted)
     assert again == LF.compact_link_edits(spark, edits, compacted)
@@ -159,18 +153,33 @@ def test_classified_events_split_into_events_and_quarantine(spark, sf, scratch,
     assert set_aside == set(con.execute(dq.QUARANTINE_EVENTS_SQL).fetchall())
 
 
-def test_batch_without_link_edits_keeps_the_ranking(spark, scratch, frames):
+def test_every_batch_is_ranked(spark, scratch, frames):
     _, dump = frames
-    path, edits, ranking, ck = scratch("feed"), scratch("edits"), scratch("ranking"), scratch("ck")
+    path, links, ranking, ck = scratch("feed"), scratch("links"), scratch("ranking"), scratch("ck")
     # The middle delivery holds only edits that cannot be applied.
     deliveries = [range(0, 5), range(5, 9), range(9, len(EVENTS))]
     for i, chunk in enumerate(deliveries):
         spark.createDataFrame([EVENTS[j] for j in chunk], SCHEMA).coalesce(1).write.parquet(f"{path}/f={i}")
-        LF.refresh_ranking(LF.read_feed(spark, path), dump, edits, ranking, ck, rounds=3).awaitTermination()
+        LF.refresh_ranking(LF.read_feed(spark, path), dump, links, ranking, ck, rounds=3).awaitTermination()
     written = sorted(int(p.rsplit("=", 1)[1]) for p in os.listdir(local(ranking)) if p.startswith("batch_id="))
-    assert written == [0, 2]
+    assert written == [0, 1, 2]
+    assert {tuple(r) for r in LF.read_links(spark, links).collect()} == CURRENT
     assert close(as_dict(LF.read_ranking(spark, ranking)), ranks_after(CURRENT, 3))
 
 
+def test_days_are_utc_in_any_session(spark, scratch):
+    path, out, ck = scratch("feed"), scratch("daily"), scratch("ck")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.sql("SELECT 1L event_id, timestamp'2026-01-06 02:00:00Z' event_time, timestamp'2026-01-06 02:00:00Z' ingest_time, "
+              "'add' op, '<a>' subject, '<p>' predicate, '<b>' object, 'bot' origin").write.parquet(f"{path}/f=0")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        LF.count_daily_page_edits(LF.read_feed(spark, path), out, ck).awaitTermination()
+        days = [r.day for r in LF.read_daily_top_pages(spark, out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == [dt.date(2026, 1, 6)]
+
+
 def local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

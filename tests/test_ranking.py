@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from model import as_dict, close, ranks_after
 
 from linkrank.operators import ranking as R
-from linkrank.operators.links import adjacency_lists
+from linkrank.operators.links import distinct_links, out_degree
 from linkrank.plans.pagerank import pagerank, prepare_graph, rank_history, rank_until_stable, top_stability
 
 GRAPHS = {
@@ -52,10 +52,12 @@ def test_golden_graphs(spark, graph, rounds, expected, layout, per_key):
 
 
 @pytest.mark.parametrize("graph,rounds,expected", [g for g in GOLDEN if g[1] == 1])
-def test_one_round_operators_on_neighbour_lists(spark, graph, rounds, expected):
-    adjacency = adjacency_lists(links_df(spark, graph))
-    got = as_dict(R.rank_round(adjacency, R.seed_ranks(adjacency)))
-    assert close(got, expected, rel=1e-12)
+def test_one_round_operators_on_flat_links(spark, graph, rounds, expected):
+    links = distinct_links(links_df(spark, graph))
+    degrees = out_degree(links)
+    ranks = R.rank_round(links, degrees, R.seed_ranks(degrees))
+    assert close(as_dict(ranks), expected, rel=1e-12)
+    assert "collect_set" not in ranks._jdf.queryExecution().toString()
 
 
 def test_negative_rounds_refused(spark):
