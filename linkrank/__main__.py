@@ -47,7 +47,9 @@ def main(argv: list[str] | None = None) -> int:
 
     # Reuse a session the caller already runs, and stop only one made here.
     existing = SparkSession.getActiveSession()
-    spark = existing or SparkSession.builder.appName("linkrank").getOrCreate()
+    # Checkpoints of past rounds go as soon as nothing refers to them.
+    builder = SparkSession.builder.appName("linkrank").config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark = existing or builder.getOrCreate()
     layout = _layout(args.layout, args.with_partition)
     if args.summary:
         run = jobs.rank_link_dump_summary(spark, args.input, args.output, args.iterations, layout)

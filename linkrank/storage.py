@@ -6,7 +6,8 @@ round, not of the whole job; the cluster names that storage in
 ``spark.checkpoint.dir``.  When that is unset, state goes to a
 ``_checkpoints`` folder inside the session's table warehouse
 (``spark.sql.warehouse.dir``), the other location a cluster points at shared
-storage.  Nothing here picks a temporary folder of its own.
+storage; a cluster whose warehouse is a folder of one machine is refused.
+Nothing here picks a temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,17 @@ class MissingCheckpointDir(RuntimeError):
     """Raised when durable state is needed but the session names no folder."""
 
 
+def warehouse_checkpoints(master: str, warehouse: str | None) -> str:
+    """The checkpoint folder in the warehouse, if every executor can reach it."""
+    one_machine = master == "local" or master.startswith("local[")
+    if not warehouse or (warehouse.startswith("file:") and not one_machine):
+        raise MissingCheckpointDir(
+            "set spark.checkpoint.dir to a folder on shared storage; iterative "
+            "jobs keep each round's state there"
+        )
+    return f"{warehouse.rstrip('/')}/_checkpoints"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as the cluster configured it."""
     found = spark.sparkContext.getCheckpointDir()
@@ -30,12 +42,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             found = spark.sparkContext.getCheckpointDir()
     if not found:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise MissingCheckpointDir(
-                "set spark.checkpoint.dir to a folder on shared storage; iterative "
-                "jobs keep each round's state there"
-            )
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        spark.sparkContext.setCheckpointDir(warehouse_checkpoints(spark.sparkContext.master, warehouse))
         found = spark.sparkContext.getCheckpointDir()
     return found
 

@@ -181,5 +181,16 @@ def test_days_are_utc_in_any_session(spark, scratch):
     assert days == [dt.date(2026, 1, 6)]
 
 
+def test_edits_for_closed_hours_are_dropped(spark, scratch):
+    path, out, ck = scratch("feed"), scratch("hours"), scratch("ck")
+    # Made-up edits: the second file moves the watermark past noon's hour, the third comes too late for it.
+    files = [ev(1, 0, "add", "<a>", "<b>")], [ev(2, 600, "add", "<a>", "<c>")], [ev(3, 5, "add", "<a>", "<d>"), ev(4, 1200, "add", "<a>", "<e>")]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{path}/f={i}")
+        LF.count_hourly_edits_watermarked(LF.read_feed(spark, path), out, ck).awaitTermination()
+    closed = {(r.window_start, r.edits) for r in spark.read.parquet(out).collect()}
+    assert closed == {(T0, 1), (T0 + dt.timedelta(hours=10), 1)}
+
+
 def local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
