@@ -341,7 +341,7 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monte_carlo_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """10-round ranks estimated with 64 random walkers per heavy source."""
+    """10-round ranks estimated with 64 random walkers per unit of a heavy source's rank."""
     return _monte_carlo(extract_links(triple_lines(spark, folder)), rounds=10, walkers=64)
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 from model import as_dict, close, links_of, ranks_after
+from pyspark.sql import functions as F
 
 from linkrank.operators import sketches as SK
 from linkrank.operators.links import extract_links
 from linkrank.plans import pagerank as PR
 from linkrank.plans import montecarlo as MC
+from linkrank.plans.jobs import rank_layout_benchmark
 from linkrank.plans.montecarlo import monte_carlo_rank
 from linkrank.sources.tables import triple_lines
+from linkrank.storage import durable
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +62,7 @@ def test_random_walks_estimate_a_hub(spark):
     links = spark.createDataFrame(pairs, "src string, dst string")
     got = as_dict(monte_carlo_rank(links, rounds=3, walkers=10, bucket_size=7))
     want = ranks_after(pairs, 3)
-    assert set(got) <= set(want)
+    assert set(got) == set(want)
     assert abs(sum(got.values()) - sum(want.values())) < 0.1 * sum(want.values())
     assert abs(got["hub"] - want["hub"]) < 0.05 * want["hub"]
 
@@ -127,7 +130,8 @@ def test_sampled_round_moves_only_walkers_and_shares(spark, small):
         graph = MC.prepare_walks(links, walkers=4)
         ranks = MC.walk_seed(graph)
         with PR.partitioned_rounds(spark, graph.partitions):
-            plan = _executed(MC.walk_round(graph, ranks, 1))
+            reached = durable(MC.reached_pages(graph, ranks))
+            plan = _executed(MC.walk_round(graph, ranks, reached, 1))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
@@ -154,6 +158,42 @@ def test_walkers_covering_every_link_give_no_error(spark, small):
     assert row.max_relative_error < 1e-9
 
 
+def test_random_walks_come_close_to_the_exact_ranking(spark, sf):
+    links = extract_links(triple_lines(spark, sf("sf0.01")))
+    row = MC.estimate_error(MC.monte_carlo_rank(links), PR.pagerank(links)).first()
+    assert row.missed_pages == row.extra_pages == 0
+    assert row.mean_relative_error <= 0.05
+    assert row.estimated_total == pytest.approx(row.exact_total, rel=0.01)
+
+
+def test_a_walking_source_that_drops_out_takes_its_pages_along(spark):
+    # Nothing links to "lost", so its pages go after the first round but for the one that "a" links to.
+    pairs = [("lost", f"p{i}") for i in range(30)] + [("a", "b"), ("b", "a"), ("a", "p3")]
+    links = spark.createDataFrame(pairs, "src string, dst string")
+    for rounds in (1, 2, 3):
+        got = as_dict(monte_carlo_rank(links, rounds=rounds, walkers=5, bucket_size=4))
+        assert set(got) == set(ranks_after(pairs, rounds))
+
+
+def test_distinct_subjects_per_file_within_five_percent(spark, sf):
+    links = extract_links(triple_lines(spark, sf("sf0.01"))).withColumn("source_file", F.pmod(F.xxhash64("dst"), F.lit(20)))
+    exact = {x.source_file: x.n for x in links.groupBy("source_file").agg(F.count_distinct("src").alias("n")).collect()}
+    found = {x.source_file: x.subjects_estimate for x in SK.approx_distinct_subjects_per_file(links).collect()}
+    assert found.keys() == exact.keys() and len(exact) == 20
+    assert sum(abs(found[x] - n) <= 0.05 * n for x, n in exact.items()) >= 0.95 * len(exact)
+
+
+def test_layout_benchmark_reports_the_same_ranking_for_every_layout(spark):
+    pairs = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("c", "d")]
+    lines = spark.createDataFrame([(f"<{s}> <p> <{d}> .",) for s, d in pairs], "value string")
+    report = rank_layout_benchmark(lines).collect()
+    assert sorted((x.layout, x.rounds) for x in report) == [(x, n) for x in ("none", "ten", "url") for n in (3, 10)]
+    for row in report:
+        want = ranks_after([(f"<{s}>", f"<{d}>") for s, d in pairs], row.rounds)
+        assert row.ranked_vertices == len(want) and row.seconds > 0
+        assert row.top_rank == pytest.approx(max(want.values())) == pytest.approx(want[row.top_url])
+
+
 def test_positions_run_without_python(spark):
     from linkrank.operators.reports import with_positions
 
@@ -182,7 +222,7 @@ def test_round_settings_are_restored(spark):
 
 
 def test_checkpoints_keep_their_partitioning_and_scratch_paths_are_fresh(spark):
-    from linkrank.storage import checkpoint_dir, durable, scratch_path
+    from linkrank.storage import checkpoint_dir, scratch_path
 
     rows = spark.range(100).selectExpr("id % 7 as k", "id as v")
     with PR.partitioned_rounds(spark, 4):
