@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,18 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def lowest_reachable(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric link matrix reaches, itself included."""
+    n = len(linked)
+    label = np.arange(n)
+    while True:
+        lower = np.minimum(label, np.where(linked, label[None, :], n).min(1, initial=n))
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
 def comparison_cells(members: DataFrame, cell_rows: int = 256) -> DataFrame:
     """Deal (id, component) rows to cells so that all members of a component meet.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.groups import comparison_cells, components
+from linkrank.llm.groups import comparison_cells, components, lowest_reachable
 from linkrank.llm.vectors import matrix, packed, unpacked
 from linkrank.storage import durable
 
@@ -157,7 +157,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds
             break
 
     def confirm(table: pa.Table) -> pa.Table:
-        """Per vector of a cell: links to others there, and the smallest of them."""
+        """Per vector of a cell: links to others there, and the smallest id it reaches over them."""
         order = np.lexsort((table["id"].to_numpy(), table["component"].to_numpy()))
         table = table.take(pa.array(order))
         ids, group, block, copies = (table[x].to_numpy() for x in ("id", "component", "block", "copies"))
@@ -170,7 +170,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds
             if across[a]:
                 linked &= block[a:b, None] != block[None, a:b]
             counts[a:b] = linked @ copies[a:b]
-            smallest[a:b] = np.where(linked, ids[None, a:b], ids[a:b, None]).min(1)
+            smallest[a:b] = ids[a:b][lowest_reachable(linked)]
         return pa.table({"a": ids, "b": smallest, "n": counts})
 
     cells = comparison_cells(groups).join(nodes.select("id", "unit", "copies"), "id")

@@ -47,6 +47,13 @@ def test_vector_links_are_those_of_all_pairs(spark, vectors):
     assert all(x.n_links == 0 and x.component_id == x.vec_id and x.kept for i, x in got.items() if i >= 5000)
 
 
+def test_a_chain_of_links_is_one_group(spark):
+    # Vector 5 lies between 1 and 2, which are not linked to each other.
+    rows = [(i, [float(np.cos(turn)), float(np.sin(turn))], 0, "s", 1) for i, turn in ((1, 0.0), (5, 0.17), (2, 0.34))]
+    found = near_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (5, 2, 1, False)]
+
+
 @pytest.mark.parametrize("scale", [64, 1e9])
 def test_top_k_is_that_of_all_pairs(spark, vectors, scale):
     table = spark.createDataFrame(vectors, VECTORS).repartition(3)
