@@ -3,8 +3,9 @@
 Every vector keeps a short list of its closest known others.  Neighbours of the
 same vector are likely to be neighbours of each other, so each round lets the
 members of every neighbourhood meet and keeps what is closer.  Lists that are
-full of links are enlarged to their whole group, and the links that a few
-vectors have among all others show whether more rounds are needed.
+full of links are enlarged to their whole group, and groups with such lists meet
+each other until none join.  The links that a few vectors have among all others
+show whether more rounds are needed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from linkrank.storage import durable
 
 #: First lists come from runs of so many vectors that random planes sort together, so many times over.
 RUN, SORTS, PLANES = 64, 8, 12
+#: Vectors that stand for a group on one side of all planes, at most.
+SPEAKERS = 8
 EDGES = "a bigint, b bigint, near double"
 
 
@@ -41,10 +44,11 @@ def unit_rows(vectors: DataFrame) -> DataFrame:
     return rows.mapInArrow(work, f"vec_id bigint, label {kind}, unit binary")
 
 
-def closest(ids: np.ndarray, units: np.ndarray, keep: int) -> np.ndarray:
-    """(a, b, near) of the ``keep`` closest others of each row, both ways."""
+def closest(ids: np.ndarray, units: np.ndarray, keep: int, groups: np.ndarray | None = None) -> np.ndarray:
+    """(a, b, near) of the ``keep`` closest others of each row, outside its group if ``groups`` are given."""
     near = units @ units.T
-    near[ids[:, None] == ids[None, :]] = -2
+    own = ids if groups is None else groups
+    near[own[:, None] == own[None, :]] = -2
     k = min(keep, len(ids) - 1)
     best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
     a = np.repeat(np.arange(len(ids)), best.shape[1])
@@ -58,36 +62,47 @@ def edge_batch(parts: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)), pa.array(b.astype(np.int64)), pa.array(near)], ["a", "b", "near"])
 
 
-def first_lists(nodes: DataFrame, keep: int, seed: int) -> DataFrame:
-    """Edges between vectors that fall into the same run of some sorting by random planes."""
+def dealt(nodes: DataFrame, seed: int) -> DataFrame:
+    """Every vector's place in each sorting: its side of some random planes, and how far along another."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            units = unpacked(batch.column(2), np.float64)
+            units = unpacked(batch.column(3), np.float64)
             for sort in range(SORTS):
                 planes = np.random.default_rng([seed, sort]).standard_normal((units.shape[1], PLANES + 1))
                 sides = units @ planes
                 side = (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), sort, np.int32)), pa.array(side.astype(np.int32)), pa.array(sides[:, PLANES]), *batch.columns], ["sort", "side", "along", "id", "label", "unit"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), sort, np.int32)), pa.array(side.astype(np.int32)), pa.array(sides[:, PLANES]), *batch.columns], ["sort", "side", "along", "id", "component", "label", "unit"])
+
+    kind = nodes.schema["label"].dataType.simpleString()
+    return nodes.select("id", "component", "label", "unit").mapInArrow(keys, f"sort int, side int, along double, id bigint, component bigint, label {kind}, unit binary")
+
+
+def met_in_runs(places: DataFrame, keep: int) -> DataFrame:
+    """Edges between vectors of different components that fall into the same run of some sorting."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for i in range(0, len(batch), RUN // 2):  # runs overlap by half
                 run = batch.slice(i, RUN)
-                same = run.column(1).to_numpy(zero_copy_only=False)
+                same = run.column(2).to_numpy(zero_copy_only=False)
                 for label in np.unique(same):
                     at = pa.array(np.flatnonzero(same == label))
                     if len(at) > 1:
-                        parts.append(closest(run.column(0).take(at).to_numpy(), unpacked(run.column(2).take(at), np.float64), keep))
+                        ids, groups = (run.column(j).take(at).to_numpy() for j in (0, 1))
+                        parts.append(closest(ids, unpacked(run.column(3).take(at), np.float64), keep, groups))
             yield edge_batch(parts)
 
-    kind = nodes.schema["label"].dataType.simpleString()
     order = ["sort", "label", "side", "along", "id"]
-    dealt = nodes.select("id", "label", "unit").mapInArrow(keys, f"sort int, side int, along double, id bigint, label {kind}, unit binary")
-    return dealt.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "label", "unit").mapInArrow(runs, EDGES)
+    return places.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "component", "label", "unit").mapInArrow(runs, EDGES)
+
+
+def first_lists(nodes: DataFrame, keep: int, seed: int) -> DataFrame:
+    """Edges between vectors that fall into the same run of some sorting by random planes."""
+    return met_in_runs(dealt(nodes.withColumn("component", F.col("id")), seed), keep)
 
 
 def shortest_lists(edges: DataFrame, keep: int) -> DataFrame:
@@ -113,6 +128,33 @@ def refine(lists: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
     return shortest_lists(lists.unionAll(full.mapInArrow(meet, EDGES)), keep)
 
 
+def joined_groups(lists: DataFrame, nodes: DataFrame, least: float, keep: int, seed: int) -> DataFrame:
+    """(id, component) of vectors that links join, those beyond the end of a full list included.
+
+    A list that holds nothing but links may leave out others, as when a clump of
+    almost equal vectors has a second one near.  A few such vectors of each group
+    therefore meet those of other groups, sorted by new planes each time, until no
+    groups join.
+    """
+    # Groups reach a little further than links do, so that a missed link's ends still meet.
+    near = lists.where(F.col("near") >= least - 0.02).select("a", "b")
+    groups = components(near)
+    ends = lists.groupBy("a").agg(F.count("*").alias("n"), F.min("near").alias("last")).where((F.col("n") >= keep) & (F.col("last") >= least))
+    full = durable(ends.select(F.col("a").alias("id")).join(nodes.select("id", "label", "unit"), "id"))
+    while not full.isEmpty():
+        seed += 1
+        places = dealt(full.join(groups, "id"), seed).drop("unit")
+        speaker = F.pmod(F.xxhash64("id", "sort"), F.lit(SPEAKERS))
+        chosen = places.groupBy("sort", "label", "side", "component", speaker.alias("speaker")).agg(F.min_by("along", "id").alias("along"), F.min("id").alias("id"))
+        met = met_in_runs(chosen.join(nodes.select("id", "unit"), "id"), keep)
+        more = durable(met.where(F.col("near") >= least - 0.02).select("a", "b").distinct())
+        if more.isEmpty():
+            break
+        near = near.unionAll(more)
+        groups = components(near)
+    return groups
+
+
 def audit(nodes: DataFrame, groups: DataFrame, least: float, asked: int) -> float:
     """Share of the links of ``asked`` vectors, found by comparing them with all, that lie inside groups."""
     rows = nodes.orderBy(F.xxhash64("id")).limit(asked).select("id", "label", "unit").toArrow()
@@ -143,18 +185,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds
     label, direction or finite components, or of an odd length, link with
     nothing; so do rows with a null vec_id, which stay.  Equal vectors are one
     node of the graph and count as links of each other.  Cosines are taken in
-    double precision.
+    double precision.  Raises RuntimeError if, after ``most_rounds``, groups hold
+    less than ``recall`` of the links of ``asked`` vectors.
     """
     rows = durable(unit_rows(vectors))
     same = rows.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     nodes = durable(same)
     lists = durable(shortest_lists(first_lists(nodes, keep, seed), keep))
-    for done in range(1, most_rounds + 1):
+    for done in range(1, max(rounds, most_rounds) + 1):
         lists = durable(refine(lists, nodes, keep))
-        # Groups reach a little further than links do, so that a missed link's ends still meet.
-        groups = components(lists.where(F.col("near") >= least - 0.02).select("a", "b"))
-        if done >= rounds and audit(nodes, groups, least, asked) >= recall:
+        if done < rounds:
+            continue
+        groups = joined_groups(lists, nodes, least, keep, seed + done * 1000)
+        found = audit(nodes, groups, least, asked)
+        if found >= recall:
             break
+        lists = durable(shortest_lists(lists.unionAll(first_lists(nodes, keep, seed + done)), keep))
+    else:
+        raise RuntimeError(f"groups hold {found:.4f} of the links after {done} rounds, not {recall}: allow more rounds or longer lists")
 
     def confirm(table: pa.Table) -> pa.Table:
         """Per vector of a cell: links to others there, and the smallest id it reaches over them."""

@@ -54,6 +54,21 @@ def test_a_chain_of_links_is_one_group(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (5, 2, 1, False)]
 
 
+def test_clumps_larger_than_a_list_are_linked(spark):
+    rng = np.random.default_rng(5)
+    centre, aside = np.eye(16)[:2]
+    turn = np.arccos(0.985)
+    points = [middle + 1e-4 * rng.standard_normal(16) for middle in (centre, np.cos(turn) * centre + np.sin(turn) * aside) for _ in range(12)]
+    rows = [(i, [float(x) for x in point], 0, "s", 1) for i, point in enumerate(points)]
+    found = near_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert {(x.n_links, x.component_id) for x in found} == {(23, 0)}
+
+
+def test_missed_links_are_not_passed_over(spark, vectors):
+    with pytest.raises(RuntimeError, match="of the links"):
+        near_vectors(spark.createDataFrame(vectors[:80], VECTORS), rounds=1, most_rounds=1, recall=1.1)
+
+
 @pytest.mark.parametrize("scale", [64, 1e9])
 def test_top_k_is_that_of_all_pairs(spark, vectors, scale):
     table = spark.createDataFrame(vectors, VECTORS).repartition(3)
