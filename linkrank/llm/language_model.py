@@ -4,7 +4,7 @@ The model knows every word and every pair of neighbouring words of its training
 texts.  A shard of the trie holds the words of one range of hashes: their hashes
 as an Elias-Fano sequence, their counts, rising pointers (Elias-Fano too) to
 their successors, and per successor its hash and a one-byte code of its
-discounted count.  A pair is found inside its first word's successors only.
+count.  Successors' hashes grow with the training texts.  A pair is found inside its first word's successors only.
 
 Followers of very frequent words are spread over salted entries of their own,
 so no shard grows with one word.
@@ -27,22 +27,41 @@ from linkrank.llm.words import find_words, mixed, slices
 from linkrank.storage import durable
 
 START, END = np.uint64(1), np.uint64(2)
-#: Bits of a pair's key that are the second word's; the others are the first word's.
-NEXT_BITS = 20
+#: Bits of a context's hash: those that name its shard, and the rest, kept there.
+#: A pair's key in its shard has 64 bits, so each doubling of the shards gives the
+#: follower's hash a bit.  An infrequent word then has so few followers that an
+#: unseen one is taken for a seen one less than once in 500 times.  A word that
+#: makes up a share s of all tokens stays below s / 32, over its salted entries.
+CONTEXT_BITS = 44
 #: A word is frequent from this share of all tokens.
 FREQUENT = 1 / 1000
-#: Codes below this are exact counts; those above are steps of an eighth of a power of two.
+#: Codes below this are exact counts; those above are equal parts of powers of two.
 EXACT = 128
 
 
-def code_of(counts: np.ndarray) -> np.ndarray:
+def parts_for(largest: int) -> float:
+    """Codes per power of two, eight at most, so that the last code reaches ``largest``."""
+    return min(8.0, (255 - EXACT) / np.log2(max(largest / EXACT, 2)))
+
+
+def code_of(counts: np.ndarray, parts: float) -> np.ndarray:
     """One byte per count, exact below ``EXACT`` and never too high above."""
-    steps = EXACT + np.floor(8 * np.log2(np.maximum(counts, 1) / EXACT) + 1e-9)
-    return np.where(counts < EXACT, counts, np.minimum(steps, 255)).astype(np.uint8)
+    steps = EXACT + np.floor(parts * np.log2(np.maximum(counts, 1) / EXACT) + 1e-9)
+    return np.where(counts < EXACT, counts, steps).astype(np.uint8)
+
+
+def count_of(codes: np.ndarray, parts: float) -> np.ndarray:
+    return np.where(codes < EXACT, codes, EXACT * 2.0 ** ((codes.astype(np.float64) - EXACT) / parts))
+
+
+def in_shard(context: np.ndarray, bits: int) -> np.ndarray:
+    """What a shard keeps of its contexts' hashes, as it and all others share ``bits`` bits."""
+    return (context << np.uint64(bits)) >> np.uint64(64 - CONTEXT_BITS + bits)
 
 
-def count_of(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes < EXACT, codes, EXACT * 2.0 ** ((codes.astype(np.float64) - EXACT) / 8))
+def follower(after: np.ndarray, bits: int) -> np.ndarray:
+    """The rest of a pair's key: as much of the second word's hash as there is room for."""
+    return mixed(after) >> np.uint64(CONTEXT_BITS - bits)
 
 
 def salted(word: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -107,21 +126,24 @@ def train(docs: DataFrame, folder: str, shard_tokens: int = 1 << 21) -> Model:
     texts = docs.select("text")
     frequent, total = _frequent(texts)
     bits = max(6, (total // shard_tokens).bit_length())
+    next_bits = np.uint64(64 - CONTEXT_BITS + bits)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted distinct pairs with counts, cut by shard."""
-        shift, mask = np.uint64(NEXT_BITS), np.uint64((1 << (64 - bits)) - 1)
         for batch in batches:
             for part in slices(batch, 0):
                 before, after, _ = neighbours(part.column(0))
                 context, known = contexts(before, after, frequent), np.searchsorted(frequent, before)
-                keys, n = np.unique((context >> shift << shift) | (mixed(after) >> np.uint64(64 - NEXT_BITS)), return_counts=True)
-                cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+                place = (context >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
+                order = np.argsort(place, kind="stable")
+                keys = ((in_shard(context, bits) << next_bits) | follower(after, bits))[order]
+                cuts = np.r_[0, np.cumsum(np.bincount(place, minlength=1 << bits))]
                 rows = []
-                for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)], strict=True)):
+                for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     if b > a:
-                        packed = EliasFano.of(keys[a:b] & mask)
-                        counts = n[a:b].astype(np.min_scalar_type(n[a:b].max()))
+                        distinct, n = np.unique(keys[a:b], return_counts=True)
+                        packed = EliasFano.of(distinct)
+                        counts = n.astype(np.min_scalar_type(n.max()))
                         rows.append((shard, packed.n, packed.width, *(x.tobytes() for x in packed.parts()), counts.dtype.str, counts.tobytes()))
                 # Which entry is salted for which frequent word, by the places that occur.
                 hot = np.flatnonzero(frequent[np.minimum(known, len(frequent) - 1)] == before)
@@ -130,7 +152,7 @@ def train(docs: DataFrame, folder: str, shard_tokens: int = 1 << 21) -> Model:
                 where = (entry >> np.uint64(64 - bits)).astype(np.int64)
                 for shard in np.unique(where):
                     mine = where == shard
-                    rows.append((int(shard), -1, 0, (entry[mine] >> shift).tobytes(), owners[mine].astype("<i4").tobytes(), b"", "", b""))
+                    rows.append((int(shard), -1, 0, in_shard(entry[mine], bits).tobytes(), owners[mine].astype("<i4").tobytes(), b"", "", b""))
                 kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.string(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["shard", "n", "width", "low", "high", "places", "kind", "counts"])
 
@@ -147,19 +169,19 @@ def train(docs: DataFrame, folder: str, shard_tokens: int = 1 << 21) -> Model:
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         keys, counts = keys[first], np.add.reduceat(counts, first)
-        words = keys >> np.uint64(NEXT_BITS)
+        words = keys >> next_bits
         begins = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
         words, totals, followers = words[begins], np.add.reduceat(counts, begins), np.diff(np.r_[begins, len(keys)])
         once, twice = int((counts == 1).sum()), int((counts == 2).sum())
         discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.99)
-        top = np.uint64(shard << (64 - bits - NEXT_BITS))
-        owned = np.array([owner.get(x, -1) for x in (words | top).tolist()])
+        owned = np.array([owner.get(x, -1) for x in words.tolist()])
         mine = np.flatnonzero(owned >= 0)
         level, pointers = EliasFano.of(words), EliasFano.of(np.r_[begins, len(keys)])
-        successors = ((keys & np.uint64((1 << NEXT_BITS) - 1)) << np.uint64(8)).astype("<u4") | code_of(counts)
+        successors = (keys & ((np.uint64(1) << next_bits) - np.uint64(1))).astype("<u4" if next_bits <= 32 else "<u8")
+        parts = parts_for(int(counts.max()))
         uri = f"{folder}/shard-{shard:06d}.trie"
         own_totals = np.where(owned >= 0, 0, totals)
-        write_arrays(uri, {"n": len(words), "widths": [level.width, pointers.width], "discount": discount}, [*level.parts(), *pointers.parts(), own_totals.astype(np.min_scalar_type(int(own_totals.max()))), successors])
+        write_arrays(uri, {"n": len(words), "widths": [level.width, pointers.width], "discount": discount, "parts": parts}, [*level.parts(), *pointers.parts(), own_totals.astype(np.min_scalar_type(int(own_totals.max()))), successors, code_of(counts, parts)])
         rows = [(uri, shard, -1, int(own_totals.sum()), float(len(words) - len(mine))), *((uri, shard, int(owned[i]), int(totals[i]), discount * int(followers[i])) for i in mine)]
         return pa.Table.from_pydict(dict(zip(("file", "shard", "owner", "n", "kept_back"), map(list, zip(*rows, strict=True)), strict=True)), pa.schema([("file", pa.string()), ("shard", pa.int32()), ("owner", pa.int32()), ("n", pa.int64()), ("kept_back", pa.float64())]))
 
@@ -184,10 +206,10 @@ class Shard:
     """One mapped file of the trie."""
 
     def __init__(self, uri: str):
-        about, (a, b, c, d, e, f, self.counts, self.successors) = read_arrays(uri)
+        about, (a, b, c, d, e, f, self.counts, self.successors, self.codes) = read_arrays(uri)
         self.words = EliasFano(about["n"], about["widths"][0], a, b, c)
         self.pointers = EliasFano(about["n"] + 1, about["widths"][1], d, e, f)
-        self.discount = about["discount"]
+        self.discount, self.parts = about["discount"], about["parts"]
 
 
 @functools.lru_cache(maxsize=4096)
@@ -198,11 +220,10 @@ def shard(uri: str) -> Shard:
 def _by_shard(model: Model, hashes: np.ndarray) -> Iterator[tuple[Shard, slice, np.ndarray]]:
     """Sorted hashes, shard by shard, with their places in its words (-1: unknown)."""
     cuts = np.searchsorted(hashes, np.arange(1 << model.bits, dtype=np.uint64) << np.uint64(64 - model.bits))
-    low = np.uint64((1 << (64 - model.bits - NEXT_BITS)) - 1)
     for uri, a, b in zip(model.files, cuts, [*cuts[1:], len(hashes)], strict=True):
         if uri and b > a:
             part = shard(uri)
-            yield part, slice(a, b), part.words.find((hashes[a:b] >> np.uint64(NEXT_BITS)) & low)
+            yield part, slice(a, b), part.words.find(in_shard(hashes[a:b], model.bits))
 
 
 def word_counts(model: Model, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +244,7 @@ def word_counts(model: Model, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def pair_counts(model: Model, context: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Discounted training count of each pair, by a search among its context's successors."""
     order = np.argsort(context)
-    context, wanted = context[order], (mixed(after[order]) >> np.uint64(64 - NEXT_BITS)).astype(np.uint32)
+    context, wanted = context[order], follower(after[order], model.bits)
     found = np.zeros(len(context))
     new = np.flatnonzero(np.r_[True, context[1:] != context[:-1]]) if len(context) else np.zeros(0, int)
     repeats = np.diff(np.r_[new, len(context)])
@@ -236,13 +257,12 @@ def pair_counts(model: Model, context: np.ndarray, after: np.ndarray) -> np.ndar
         end, want = high.copy(), wanted[begin : begin + len(low)]
         while len(open_ := np.flatnonzero(low < high)):
             middle = (low[open_] + high[open_]) >> 1
-            less = (part.successors[middle] >> np.uint32(8)) < want[open_]
+            less = part.successors[middle] < want[open_]
             low[open_[less]] = middle[less] + 1
             high[open_[~less]] = middle[~less]
         inside = np.flatnonzero(low < end)
-        got = part.successors[low[inside]]
-        same = (got >> np.uint32(8)) == want[inside]
-        found[begin + inside[same]] = count_of(got[same] & np.uint32(255)) - part.discount
+        inside = inside[part.successors[low[inside]] == want[inside]]
+        found[begin + inside] = count_of(part.codes[low[inside]], part.parts) - part.discount
     out = np.empty(len(found))
     out[order] = found
     return out

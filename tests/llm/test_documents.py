@@ -237,6 +237,24 @@ def test_language_model_knows_counts_and_prefers_seen_pairs(docs, rows, scratch)
     assert found[24].score > found[24].base_score + 50  # a near copy of training texts
 
 
+def test_few_unseen_followers_are_taken_for_seen_ones(spark, scratch):
+    n = 60_000
+    texts = [" ".join(f"often f{i}" for i in range(a, a + 1000)) for a in range(0, n, 1000)]
+    model = language_model.train(spark.createDataFrame([(x,) for x in texts], "text string"), scratch("followers"))
+    often, unseen = find_words(pa.array(["often"])).hashes, find_words(pa.array([" ".join(f"u{i}" for i in range(n))])).hashes
+    before = np.repeat(often, n)
+    found = language_model.pair_counts(model, language_model.contexts(before, unseen, model.frequent), unseen)
+    assert (found > 0).sum() <= 5
+
+
+def test_large_counts_keep_apart():
+    counts = np.array([1, 127, 128, 7_000_000, 10**9, 10**12])
+    parts = language_model.parts_for(10**12)
+    got = language_model.count_of(language_model.code_of(counts, parts), parts)
+    assert got[:3].tolist() == [1, 127, 128]
+    assert (got <= counts * 1.0001).all() and (got >= counts * 0.8).all()
+
+
 def test_pair_probabilities_sum_to_one(spark, scratch):
     rows = [(i, prose(i, 50)) for i in range(40)]
     texts = spark.createDataFrame(rows, "doc_id bigint, text string")
