@@ -3,7 +3,8 @@
 Byte-level vocabularies split a text before every blank that follows a letter
 or mark, and no token reaches over such a split.  The pieces between splits
 repeat far more often than whole texts do, so each distinct piece goes through
-the tokenizers library once per worker and its ids are kept.
+the tokenizers library once per worker and its ids are kept.  Texts that hold
+one of the vocabulary's added tokens, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ TEXT_SIZE = 1 << 20
 
 
 class TokenIds:
-    """Ids of texts under one tokenizer file, without special tokens."""
+    """Ids of texts under one tokenizer file, with no special tokens put around them."""
 
     def __init__(self, path: str, kept_pieces: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([BLANK_RUN.pattern, *added]))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.has_blank = np.array(["Ġ" in (self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.kept_pieces = kept_pieces
@@ -62,7 +64,7 @@ class TokenIds:
             first = last
 
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [None if BLANK_RUN.search(x) else x.split(" ") for x in texts]
+        cut = [None if self.whole.search(x) else x.split(" ") for x in texts]
         distinct = set().union(*(x[1:] for x in cut if x))
         if len(self.known) + len(distinct) > self.kept_pieces:
             self.known.clear()

@@ -71,8 +71,8 @@ def test_elias_fano_gives_back_and_finds_values(values):
 
 def test_pieces_give_the_library_s_ids(rows):
     own = TokenIds(tokenizer_file(None))
-    texts = [x[1] or "" for x in rows if len(x[1] or "") < 10**5] + [" ", "a  b", "a \n b\n", "\n a", "it's  5 \u0085 c", "x\x1c y", "a ", "a\t b<|endoftext|>"]
-    assert [x.tolist() for x in own.encode(texts)] == [x.ids for x in own.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    texts = [x[1] or "" for x in rows if len(x[1] or "") < 10**5] + [" ", "a  b", "a \n b\n", "\n a", "it's  5 \u0085 c", "x\x1c y", "a ", "a\t b<|endoftext|>", "a <|endoftext|> b"]
+    assert [x.tolist() for x in own.encode(texts)] == [x.ids for x in Tokenizer.from_file(tokenizer_file(None)).encode_batch(texts, add_special_tokens=False)]
 
 
 def ids_of(text: str | None) -> list[int]:
