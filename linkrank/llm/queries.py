@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import language_model
+from linkrank.llm.lexical_search import build_index, search
 from linkrank.llm.licenses import scan_licenses
 from linkrank.llm.mixing import mix_sources, words_taken
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.near_vectors import near_vectors
 from linkrank.llm.packing import pack_documents
+from linkrank.llm.planned_packing import pack_by_plan
 from linkrank.llm.token_files import read_token_files, write_token_files
 from linkrank.llm.top_k import top_k
 from linkrank.llm.toxicity import fit_toxicity, score_toxicity
@@ -81,3 +83,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out(4))))
     return scores.select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def found_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return search(read_table(spark, folder, "benchmark"), build_index(read_table(spark, folder, "documents")))
+
+
+def planned_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, packed by plan."""
+    return pack_by_plan(read_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -20,6 +20,12 @@ from tokenizers import Tokenizer
 #: A blank between white space (or the end) on both sides: there, pieces depend on their neighbours.
 BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
 
+#: Behind a letter, before ASCII other than letters: word vocabularies always split there.
+WORD_END = re.compile(r"(?<=[^\W\d_])(?=[\x00-\x40\x5B-\x60\x7B-\x7F])")
+#: Marks that may join the letter before them into one character, which depends on the
+#: letter's case, and the one capital whose small letter has such a mark.
+MARKS = "[\u0130\u0300-\u036F]"
+
 #: Characters whose pieces are held at once.
 TEXT_SIZE = 1 << 20
 
@@ -30,8 +36,8 @@ class TokenIds:
     def __init__(self, path: str, kept_pieces: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([BLANK_RUN.pattern, *added]))
+        self.added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([BLANK_RUN.pattern, *self.added]))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.has_blank = np.array(["Ġ" in (self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.kept_pieces = kept_pieces
@@ -74,6 +80,48 @@ class TokenIds:
         return [np.frombuffer(x, self.dtype) for x in found]
 
 
+class WordIds(TokenIds):
+    """Ids under a vocabulary of lower-cased words with word ends, which drops white space.
+
+    Pieces are cut further, behind words, since words repeat more often than
+    words with their punctuation do.
+    """
+
+    def __init__(self, path: str, kept_pieces: int = 1_600_000):
+        super().__init__(path, kept_pieces)
+        self.whole = re.compile("|".join([MARKS, *self.added]))
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
+        self.words: dict[bytes, bytes] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        cut = [WORD_END.split(x) for x in pieces]
+        lowered = [[x.encode().lower() for x in parts] for parts in cut]  # ASCII letters only
+        if len(self.words) > self.kept_pieces:
+            self.words.clear()
+        new = {x for parts in lowered for x in parts if x not in self.words}
+        words, others = [], []
+        for x in new:
+            text = x.decode()
+            (words if text.isalpha() else others).append(text)
+        for i in range(0, len(words), 500):
+            group = words[i : i + 500]
+            ids = self._encode([" ".join(group)])[0]
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) != len(group):  # letters that only newer Unicode tables know
+                others += group
+                continue
+            starts = [0, *ends[:-1].tolist()]
+            self.words.update((x.encode(), ids[a:b].tobytes()) for x, a, b in zip(group, starts, ends.tolist(), strict=True))
+        self.words.update((x.encode(), ids.tobytes()) for x, ids in zip(others, self._encode(others), strict=True))
+        self.known.update((piece, b"".join(map(self.words.__getitem__, parts))) for piece, parts in zip(pieces, lowered, strict=True))
+
+
+@functools.lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The worker's word tokenizer for ``path``, kept between tasks."""
+    return WordIds(path)
+
+
 @functools.lru_cache(maxsize=2)
 def token_ids(path: str) -> TokenIds:
     """The worker's tokenizer for ``path``, kept between tasks."""
