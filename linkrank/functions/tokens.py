@@ -52,12 +52,13 @@ def token(toks: Column, position: int) -> Column:
     return F.get(toks, position - 1)
 
 
-def checked_tokens(value: Column) -> Column:
-    """The tokens of a dump line, failing the job with the line when it has fewer than three.
+def checked_token(value: Column, position: int) -> Column:
+    """A token of a dump line, failing the job with the line when it has fewer than three.
 
     Such a line cannot name a link; rather than dropping it silently the job
-    stops and names it, whichever of its tokens is read.
+    stops and names it, whichever of its tokens is read.  The check sits in the
+    token's position, so that all tokens of a line come from one split.
     """
     toks = tokens(value)
     short = F.raise_error(F.concat(F.lit("dump line has fewer than three tokens: "), value))
-    return F.when(F.size(toks) >= 3, toks).otherwise(short.cast("array<string>"))
+    return F.get(toks, F.when(F.size(toks) >= 3, F.lit(position - 1)).otherwise(short.cast("int")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.tokens import checked_tokens, token
+from linkrank.functions.tokens import checked_token
 
 
 def extract_links(lines: DataFrame, *keep: str) -> DataFrame:
@@ -25,22 +25,22 @@ def extract_links(lines: DataFrame, *keep: str) -> DataFrame:
     tokens fails the job and names the line.  Extra columns named in ``keep``
     are carried through.
     """
-    toks = checked_tokens(F.col("value"))
+    value = F.col("value")
     return lines.select(
         *keep,
-        token(toks, 1).alias("src"),
-        token(toks, 3).alias("dst"),
+        checked_token(value, 1).alias("src"),
+        checked_token(value, 3).alias("dst"),
     )
 
 
 def extract_triples(lines: DataFrame, *keep: str) -> DataFrame:
     """Like :func:`extract_links`, plus token 2 as ``predicate``."""
-    toks = checked_tokens(F.col("value"))
+    value = F.col("value")
     return lines.select(
         *keep,
-        token(toks, 1).alias("src"),
-        token(toks, 2).alias("predicate"),
-        token(toks, 3).alias("dst"),
+        checked_token(value, 1).alias("src"),
+        checked_token(value, 2).alias("predicate"),
+        checked_token(value, 3).alias("dst"),
     )
 
 
@@ -86,3 +86,16 @@ def adjacency_lists(links: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("dst")).alias("neighbors"))
         .withColumnRenamed("src", "url")
     )
+
+
+def degrees(links: DataFrame) -> DataFrame:
+    """``url, in_degree, out_degree`` of every page of distinct ``links``; a self-loop counts in both."""
+    ends = F.array(
+        F.struct(F.col("src").alias("url"), F.lit(0).alias("into"), F.lit(1).alias("out")),
+        F.struct(F.col("dst").alias("url"), F.lit(1).alias("into"), F.lit(0).alias("out")),
+    )
+    return (
+        links.select(F.inline(ends))
+        .groupBy("url")
+        .agg(F.sum("into").alias("in_degree"), F.sum("out").alias("out_degree"))
+    )

@@ -102,9 +102,9 @@ RANK_HISTORY_SQL = (
     RANK_ROUNDS_SQL.replace("{rounds}", "10") + "SELECT CAST(i AS INTEGER) AS round, url, rank FROM r"
 )
 LIVE_SET_PER_ROUND_SQL = RANK_ROUNDS_SQL.replace("{rounds}", "10") + """
-SELECT CAST(i AS INTEGER) AS round, count(*) AS ranked, sum(rank) AS total_rank,
+SELECT CAST(k AS INTEGER) AS round, count(r.url) AS ranked, coalesce(sum(rank), 0.0) AS total_rank,
        coalesce(sum(rank) FILTER (WHERE deg.src IS NULL), 0.0) AS sink_rank
-FROM r LEFT JOIN deg ON deg.src = r.url GROUP BY i
+FROM range(11) t(k) LEFT JOIN r ON r.i = k LEFT JOIN deg ON deg.src = r.url GROUP BY k
 """
 RANK_CHANGE_LAST_ROUND_SQL = RANK_ROUNDS_SQL.replace("{rounds}", "10") + """
 SELECT coalesce(a.url, b.url) AS url, a.rank AS before, b.rank AS after, b.rank - a.rank AS change
@@ -292,27 +292,7 @@ def rank_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_set_per_round(spark: SparkSession, folder: str) -> DataFrame:
     """Per round: pages ranked, their total rank and the rank held by sinks."""
-    links = _links(spark, folder)
-    graph = prepare_graph(links)
-    ranks = seed(graph)
-    per_round = [ranks.select(F.lit(0).alias("round"), "url", "rank")]
-
-    def keep(k: int, r: DataFrame) -> None:
-        per_round.append(r.select(F.lit(k).alias("round"), "url", "rank"))
-
-    run_rounds(graph, ranks, 10, on_round=keep)
-    history = per_round[0]
-    for frame in per_round[1:]:
-        history = history.unionByName(frame)
-    sources = graph.degrees.select(F.col("src").alias("url"), F.lit(True).alias("links_out"))
-    flagged = history.join(sources, "url", "left")
-    return flagged.groupBy("round").agg(
-        F.count(F.lit(1)).alias("ranked"),
-        F.sum("rank").alias("total_rank"),
-        F.coalesce(F.sum(F.when(F.col("links_out").isNull(), F.col("rank"))), F.lit(0.0)).alias(
-            "sink_rank"
-        ),
-    )
+    return PR.live_set(_links(spark, folder), 10)
 
 
 def rank_change_last_round(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,12 @@ class RankGraph:
     def spark(self) -> SparkSession:
         return self.edges.sparkSession
 
+    def all_edges(self) -> DataFrame:
+        """Every distinct link once: ``src, dst, out_degree``."""
+        if self.heavy_edges is None:
+            return self.edges
+        return self.edges.unionByName(self.heavy_edges.drop("salt"))
+
 
 def _layout_name(layout: Layout) -> str:
     if layout is None or layout in ("none", "balanced"):
@@ -232,34 +238,45 @@ def seed(graph: RankGraph) -> DataFrame:
         return durable(seeds.repartition(graph.partitions, "url"))
 
 
-def _shares(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def _shares(edges: DataFrame, ranks: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     # Build a hash table of the ranks in each partition and stream the links
     # through it: no per-round sort of either side.
     return edges.join(ranks.hint("shuffle_hash"), edges["src"] == ranks["url"]).select(
-        "dst", (F.col("rank") / F.col("out_degree")).alias("share")
+        *keys, "dst", (F.col("rank") / F.col("out_degree")).alias("share")
     )
 
 
-def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
-    """One round: spread each ranked source's share over its links, sum, damp."""
-    if graph.layout == "fixed":
-        ranks = ranks.repartition(graph.partitions, "url")
-    shares = _shares(graph.edges, ranks)
+def link_shares(graph: RankGraph, ranks: DataFrame, *keys: str) -> DataFrame:
+    """What every link of a ranked source passes on: ``dst, share``.
+
+    ``ranks`` may hold several rankings told apart by the columns ``keys``,
+    which are carried along.  Call it inside :func:`round_layout`, with ranks
+    partitioned on ``url``; then no link moves.
+    """
+    shares = _shares(graph.edges, ranks, keys)
     if graph.heavy is not None and graph.heavy_edges is not None:
         # Heavy pages and ranks share a partitioning, so this join moves
         # nothing; each ranked heavy page then sends one copy of its rank to
         # each of its salt buckets, and only those copies are shuffled.
         heavy_ranks = ranks.join(graph.heavy.hint("shuffle_hash"), "url")
         copies = heavy_ranks.select(
+            *keys,
             F.col("url").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
             "rank",
         )
         heavy_shares = graph.heavy_edges.join(copies.hint("shuffle_hash"), ["src", "salt"]).select(
-            "dst", (F.col("rank") / F.col("out_degree")).alias("share")
+            *keys, "dst", (F.col("rank") / F.col("out_degree")).alias("share")
         )
         shares = shares.unionByName(heavy_shares)
-    summed = shares.groupBy("dst").agg(F.sum("share").alias("contrib"))
+    return shares
+
+
+def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """One round: spread each ranked source's share over its links, sum, damp."""
+    if graph.layout == "fixed":
+        ranks = ranks.repartition(graph.partitions, "url")
+    summed = link_shares(graph, ranks).groupBy("dst").agg(F.sum("share").alias("contrib"))
     return summed.select(
         F.col("dst").alias("url"), (F.col("contrib") * damping + base).alias("rank")
     )
@@ -331,6 +348,37 @@ def rank_history(
     return out
 
 
+def live_set(links: DataFrame, rounds: int = 10) -> DataFrame:
+    """Per round from 0: ``round, ranked, total_rank, sink_rank``.
+
+    ``ranked`` counts the ranked pages and ``sink_rank`` is what those without
+    links hold.  Rounds in which nothing is ranked any more have a row of zeros.
+    """
+    graph = prepare_graph(links)
+    sources = graph.degrees.select(F.col("src").alias("url"), F.lit(True).alias("links_out"))
+    per_round = []
+
+    def keep(k: int, ranks: DataFrame) -> None:
+        # One row per round leaves each round, in that round's partitioning.
+        sink = F.when(F.col("links_out").isNull(), F.col("rank"))
+        per_round.append(
+            ranks.join(sources, "url", "left").agg(
+                F.lit(k).alias("round"),
+                F.count("url").alias("ranked"),
+                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
+                F.coalesce(F.sum(sink), F.lit(0.0)).alias("sink_rank"),
+            )
+        )
+
+    ranks = seed(graph)
+    keep(0, ranks)
+    run_rounds(graph, ranks, rounds, on_round=keep)
+    out = per_round[0]
+    for frame in per_round[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def rank_until_stable(
     links: DataFrame,
     tolerance: float = 1e-6,
