@@ -62,3 +62,42 @@ def comparison_cells(members: DataFrame, cell_rows: int = 256) -> DataFrame:
     other = sized.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     own = F.when(F.col("size") <= cell_rows, F.pmod(F.xxhash64("component"), F.lit(cells))).otherwise(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))
     return other.select("id", "component", own.alias("cell"), "block", (F.col("block") != F.col("other")).alias("across"))
+
+
+def sized(members: DataFrame, cell_rows: int, cell_weight: int) -> DataFrame:
+    """Add ``blocks``: into how many blocks of limited rows and weight a component is cut."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
+    blocks = F.greatest(F.ceil(F.col("size") / cell_rows), F.ceil(F.col("total") / cell_weight))
+    return members.join(sizes.select("component", "size", blocks.alias("blocks")), "component")
+
+
+def blocks_with_lowest(members: DataFrame, cell_rows: int = 256, cell_weight: int = 1 << 22) -> DataFrame:
+    """Cells (id, component, cell) that hold every member once, and each component's smallest id in all its blocks.
+
+    Takes id, component and weight.  Components of one block share cells.
+    """
+    cells = max(1, members.count() // cell_rows)
+    cut = sized(members, cell_rows, cell_weight)
+    everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
+    placed = cut.withColumn("block", F.explode(F.when(F.col("id") == F.col("component"), everywhere).otherwise(own)))
+    cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(cells))).otherwise(F.xxhash64("component", "block"))
+    return placed.select("id", "component", cell.alias("cell"))
+
+
+def loose_cells(members: DataFrame, found: DataFrame, cell_rows: int = 256, cell_weight: int = 1 << 22) -> DataFrame:
+    """Cells in which members that are not yet joined to their component's smallest id meet all its members.
+
+    ``found`` (id, component) has what is joined already.  Only components of
+    several blocks appear; a joined member is copied once per block of loose ones.
+    """
+    joined = found.select("id", F.col("component").alias("within"))
+    cut = sized(members, cell_rows, cell_weight).where("blocks > 1").join(joined, "id", "left")
+    loose = ~F.coalesce(F.col("within") == F.col("component"), F.col("id") == F.col("component"))
+    cut = cut.withColumn("loose", loose)
+    counts = cut.groupBy("component").agg(F.count_if("loose").alias("n")).where("n > 0")
+    cut = cut.join(counts, "component").withColumn("loose_blocks", F.ceil(F.col("n") * F.col("blocks") / F.col("size")))
+    block = F.when(F.col("loose"), F.pmod(F.xxhash64("id"), F.col("loose_blocks"))).otherwise(F.col("loose_blocks") + F.pmod(F.xxhash64("id"), F.col("blocks")))
+    last = F.when(F.col("loose"), F.col("loose_blocks") + F.col("blocks")).otherwise(F.col("loose_blocks")) - 1
+    met = cut.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    return met.select("id", "component", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))

@@ -3,9 +3,10 @@
 A document's set of word shingles is summed up in registers: each holds the
 smallest of its shingles' hashes on an exponential scale, cut to an integer.
 Registers of two sets merge by taking the larger, and agree the more often the
-more the sets share.  Documents that agree in a whole band of registers meet;
-the registers that are larger, smaller and equal then give the most likely
-similarity of both, and what may be close enough is compared shingle by shingle.
+more the sets share.  Documents that agree in a whole band of registers meet its
+leaders; the registers that are larger, smaller and equal then give the most
+likely similarity of both, and groups of documents that may be close enough are
+compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.groups import comparison_cells, components
+from linkrank.llm.groups import blocks_with_lowest, components, loose_cells
 from linkrank.llm.words import find_words, mixed, slices
 from linkrank.storage import durable
 
@@ -28,6 +29,9 @@ STEP = 1.001
 #: Least estimated similarity of documents that are compared: two documents
 #: linked to a third at 0.8 may be 0.6 alike, and the estimate strays by 0.04.
 PLAUSIBLE = 0.5
+#: From this estimate on, a band's leader speaks for a member: whatever is linked to
+#: the member at 0.8 is then plausibly like the leader too.
+SETTLED = 0.75
 MULTIPLIERS = (mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
 
@@ -158,12 +162,76 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), BANDS)))], ["band", "id"])
 
 
-def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(len(batch), -1) for i in (2, 3))
             likely = likely_similarity(a, b, batch.column(4).to_numpy(), batch.column(5).to_numpy())
-            yield batch.select([0, 1]).filter(pa.array(likely >= PLAUSIBLE))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(likely)], ["a", "b", "likely"])
+
+
+def led(ids: np.ndarray, rows: np.ndarray, sizes: np.ndarray, leaders: list[int], known: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Plausible pairs (leader, member) of one band.
+
+    ``leaders`` are places in the arrays, the first ``known`` rows being leaders
+    of earlier batches; members that no leader speaks for become leaders in turn.
+    """
+    rest = np.arange(known, len(ids))
+    turn = 0
+    while len(rest):
+        if turn == len(leaders):
+            leaders.append(int(rest[0]))
+            rest = rest[1:]
+        leader, turn = leaders[turn], turn + 1
+        likely = likely_similarity(np.broadcast_to(rows[leader], (len(rest), rows.shape[1])), rows[rest], sizes[leader], sizes[rest])
+        near = ids[rest[likely >= PLAUSIBLE]]
+        yield np.full(len(near), ids[leader]), near
+        rest = rest[likely < SETTLED]
+
+
+def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Plausible pairs within bands, from rows (band, id, registers, size) in the order of bands."""
+    current, kept = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        bands, ids, sizes = (batch.column(i).to_numpy() for i in (0, 1, 3))
+        rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(len(batch), -1)
+        cuts = [0, *(np.flatnonzero(np.diff(bands)) + 1).tolist(), len(bands)]
+        found = []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            part = ids[a:b], rows[a:b], sizes[a:b]
+            known = 0
+            if bands[a] == current:
+                known = len(kept[0])
+                part = tuple(np.concatenate(x) for x in zip(kept, part, strict=True))
+            leaders = list(range(known))
+            found += led(*part, leaders, known)
+            current, kept = bands[a], tuple(x[leaders] for x in part)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)] if found else [pa.array([], pa.int64())] * 2, ["a", "b"])
+
+
+def plausible_pairs(sets: DataFrame) -> DataFrame:
+    """(a, b) pairs that join all sets which share a band and may be linked.
+
+    Takes id, n_shingles and registers.  The members of a band meet its smallest
+    id, then those that it does not speak for meet the smallest of them.  That
+    settles large groups by joins that move two numbers per member and band.
+    The few that are left find further leaders one band at a time.
+    """
+    left = sets.select("id", "registers").mapInArrow(_bands, "band bigint, id bigint")
+    found = []
+    for _ in range(2):
+        smallest = left.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+        met = durable(left.withColumnRenamed("id", "b").join(smallest, "band").where("a < b"))
+        a, b = (sets.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
+        pairs = met.select("a", "b").distinct().join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb")
+        judged = durable(pairs.mapInArrow(_estimate, "a bigint, b bigint, likely double"))
+        found.append(judged.where(F.col("likely") >= PLAUSIBLE).select("a", "b"))
+        left = met.join(judged.where(F.col("likely") < SETTLED), ["a", "b"]).select("band", F.col("b").alias("id"))
+    several = left.join(left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band")
+    rest = several.join(sets, "id").select("band", "id", "registers", "n_shingles").repartition("band").sortWithinPartitions("band", "id")
+    return found[0].unionAll(found[1]).unionAll(rest.mapInArrow(_lead, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -179,31 +247,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = durable(sketch(docs, width))
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = durable(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")))
-    bands = sets.select("id", "registers").mapInArrow(_bands, "band bigint, id bigint")
-    # Every member of a band meets its smallest id, not all others; linked pairs
-    # share some ten bands, and rarely one with a smaller id that is unlike both.
-    smallest = bands.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.withColumnRenamed("id", "b").join(smallest, "band").where("a < b").select("a", "b").distinct()
-    a, b = (sets.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
-    near = pairs.join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb").mapInArrow(_plausible, "a bigint, b bigint")
-    cells = comparison_cells(components(near))
+    groups = durable(components(plausible_pairs(sets)).join(sets.select("id", F.col("n_shingles").alias("weight")), "id"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
 
     def confirm(table: pa.Table) -> pa.Table:
-        ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
+        ids, members = table["id"].to_numpy(), table["component"].to_numpy()
         values, bounds = shingle_sets(table["text"].combine_chunks(), width)
         found: list[np.ndarray] = []
-        order = np.argsort(groups, kind="stable")
-        for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-            members = members[np.argsort(ids[members], kind="stable")]
-            parts = [values[bounds[i] : bounds[i + 1]] for i in members]
+        order = np.argsort(members, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(members[order])) + 1):
+            group = group[np.argsort(ids[group], kind="stable")]
+            parts = [values[bounds[i] : bounds[i + 1]] for i in group]
             label = links_within(np.concatenate(parts), np.r_[0, np.cumsum([len(x) for x in parts])], percent)
-            found.append(np.stack([ids[members], ids[members][label]], 1)[label != np.arange(len(members))])
+            found.append(np.stack([ids[group], ids[group][label]], 1)[label != np.arange(len(group))])
         links = np.concatenate(found)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    links = cells.distinct().join(texts, "id").select("cell", "component", "id", "text").groupBy("cell").applyInArrow(confirm, "a bigint, b bigint")
+    def confirmed(cells: DataFrame) -> DataFrame:
+        met = cells.distinct().join(texts, "id").select("cell", "component", "id", "text")
+        return durable(met.groupBy("cell").applyInArrow(confirm, "a bigint, b bigint"))
+
+    # Most members of a large group are linked to its smallest or over the others of
+    # their block; only what is still apart is compared with all blocks.
+    links = confirmed(blocks_with_lowest(groups))
     found = components(links)
+    apart = durable(loose_cells(groups, found))
+    if not apart.isEmpty():
+        found = components(links.unionAll(confirmed(apart)))
     named = sets.join(found, "id", "left").select(F.col("set_id").alias("of_set"), F.col("n_shingles").alias("of_size"), F.coalesce("component", "id").alias("component"))
     is_set = (F.col("set_id") == F.col("of_set")) & (F.col("n_shingles") == F.col("of_size")) & (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     component = F.coalesce("component", "doc_id")

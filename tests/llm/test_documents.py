@@ -18,7 +18,8 @@ from linkrank.llm import language_model
 from linkrank.llm.elias_fano import EliasFano
 from linkrank.llm.licenses import evaluate, postfix, scan_licenses
 from linkrank.llm.mixing import mix_sources, words_taken
-from linkrank.llm.near_duplicates import near_duplicates
+from linkrank.llm.groups import components
+from linkrank.llm.near_duplicates import BANDS, ROWS, near_duplicates, plausible_pairs
 from linkrank.llm.packing import OpenSequences, cut, pack_documents
 from linkrank.llm.token_files import TokenFile, read_token_files, write_token_files
 from linkrank.llm.tokens import TokenIds, tokenizer_file
@@ -177,6 +178,30 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert {x.doc_id: x.component_id for x in found} == brute_components(rows, 4, 80)
 
 
+@pytest.mark.parametrize("before", [1, 2, 3, 40])
+def test_a_pair_meets_behind_unlike_members_of_its_bands(spark, before):
+    rng = np.random.default_rng(before)
+    pair = rng.integers(3000, 5000, BANDS * ROWS)
+    other = np.where(np.arange(BANDS * ROWS) % 30 == 7, pair + 1, pair)  # unlike in a few bands
+    rows = [(10_000, 100, pair), (10_001, 100, other)]
+    for i in range(BANDS * before):  # smaller ids that share one band each with both
+        registers = rng.integers(3000, 5000, BANDS * ROWS)
+        band = slice(i % BANDS * ROWS, (i % BANDS + 1) * ROWS)
+        registers[band] = pair[band]
+        rows.append((i, 100, registers))
+    sets = spark.createDataFrame([(i, n, x.astype(np.uint16).tobytes()) for i, n, x in rows], "id bigint, n_shingles bigint, registers binary")
+    found = {x.id: x.component for x in components(plausible_pairs(sets.repartition(3))).collect()}
+    assert found == {10_000: 10_000, 10_001: 10_000}
+
+
+def test_groups_of_several_blocks_hold_what_brute_force_links(spark):
+    base = prose(7, 60)
+    kinds = [changed(base, i, 0.02) for i in range(500)] + [changed(base, i, 0.06) for i in range(300)]
+    rows = list(enumerate(kinds))
+    found = {x.doc_id: x.component_id for x in near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=4).collect()}
+    assert found == brute_components(rows, 4, 80)
+
+
 def test_licence_phrases_and_expressions(spark):
     rows = [(1, "The MIT-License. mit license mit"), (2, None), (3, "GNU Lesser General Public License"), (4, "// SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND Apache-2.0 */"), (5, "summit license"), (6, "é mit\nlicense")]
     found = {x.doc_id: x for x in scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
