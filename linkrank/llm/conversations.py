@@ -195,8 +195,9 @@ def repair_conversations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     reports = planned.where("at IS NULL").select(*names[:8])
     # Whatever is said twice has been deleted once, so each text is joined to one turn at most.
     texts = rows.select(said(F.col("conv_id"), F.col("role"), F.col("text")).alias("said"), "text").dropDuplicates(["said"])
-    turns = planned.where("at IS NOT NULL").join(texts, "said", "left").select("conv_id", "at", "role", F.coalesce("text", F.lit("")).alias("text"))
-    return reports, turns
+    turns = planned.where("at IS NOT NULL")
+    spoken = turns.join(texts, "said").select("conv_id", "at", "role", F.coalesce("text", F.lit("")).alias("text"))
+    return reports, spoken.unionAll(turns.where("said IS NULL").select("conv_id", "at", "role", F.lit("")))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

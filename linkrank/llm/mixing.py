@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from linkrank.storage import durable
 
 WORD = "[^\\x20\\x09-\\x0D]+"
-#: Slots that one row expands to at most.
-RUN = 1 << 14
+#: Slots that one row expands to at most, and tasks that draw them at most.
+RUN, TASKS = 1 << 14, 10_000
 
 
 def n_words(text: Column) -> Column:
@@ -99,14 +99,16 @@ def draw_blocks(targets: DataFrame, block: int, shard_blocks: int = RUN, seed: i
     t = t.withColumn("n_blocks", F.ceil(F.col("source_size") / block)).withColumn("passes", F.floor(F.col("quota") / F.col("source_size")))
     t = t.withColumn("rest", F.col("quota") - F.col("passes") * F.col("source_size"))
     t = t.withColumn("slots", F.col("passes") * F.col("n_blocks") + F.ceil(F.col("rest") / block))
+    # Few rows expand to many, which adaptive execution cannot foresee.
+    tasks = min(TASKS, math.ceil((t.agg(F.sum("slots").alias("n")).first().n or 1) * 4 / RUN))
     t = t.where("slots > 0").withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy(F.lit(0))) / shard_blocks))
-    chunks = t.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / RUN)))).repartition("source", "chunk")
+    chunks = t.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / RUN)))).repartition(tasks, "source", "chunk")
     own = F.least(F.lit(RUN), F.col("slots") - F.col("chunk") * RUN)
     thrown = chunks.withColumn("i", F.explode(F.sequence(F.lit(1).cast("bigint"), own))).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "source", "chunk", "i"), F.col("shards")))
     plan = ["source", "source_size", "n_blocks", "passes", "rest"]
     counts = thrown.groupBy("shard", *plan).agg(F.count("*").alias("drawn"))
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0))).repartition("source", "shard")
+    counts = counts.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0))).repartition(tasks, "source", "shard")
     slots = counts.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("drawn") - 1)))
     slots = slots.withColumn("pass_no", F.floor(F.col("slot") / F.col("n_blocks"))).withColumn("turn", F.col("slot") % F.col("n_blocks"))
     # The last, shorter block keeps its place, so that all turns before it are full blocks.
@@ -154,7 +156,9 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     A document that a pass takes whole comes unchanged, once per pass; of one
     taken in part, the taken words stay, with the white space before them.
     ``n_chars`` is counted anew.  Needs ``doc_id``, ``text``, ``source`` and
-    ``n_chars``.  Rows that are equal in the first three are told apart by number.
+    ``n_chars``; further columns may have any names.  Rows that are equal in the
+    first three are told apart by number.  Null texts and texts without words are
+    never taken, and an empty table gives no rows.
     """
     row = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     _, _, spans = mix_sources(docs.select(row.alias("doc_id"), "source", "text"), **options)
@@ -162,9 +166,10 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     numbered = taken.withColumn("number", F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start")))
     named = numbered.select(F.struct("doc_id", "number").alias("of"), "spans", (F.col("taken") == F.col("size")).alias("whole"))
     same = Window.partitionBy("row").orderBy(F.lit(0))
-    texts = docs.withColumn("row", row).withColumn("row", F.struct(F.col("row").alias("doc_id"), F.row_number().over(same).alias("number")))
-    words = F.regexp_extract_all("text", F.lit("[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"), F.lit(0))
+    texts = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row")).withColumn("row", F.struct(F.col("row").alias("doc_id"), F.row_number().over(same).alias("number")))
+    words = F.regexp_extract_all("doc.text", F.lit("[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"), F.lit(0))
     part = F.array_join(F.flatten(F.transform("spans", lambda s: F.slice("words", (s["word"] + 1).cast("int"), s["length"].cast("int")))), "")
     joined = texts.join(named.hint("merge"), texts["row"] == named["of"]).withColumn("words", F.when(~F.col("whole"), words))
-    out = joined.withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(part)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    out = joined.withColumn("text", F.when(F.col("whole"), F.col("doc.text")).otherwise(part))
+    anew = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return out.select(*(anew.get(x, F.col("doc")[x]).alias(x) for x in docs.columns))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.groups import comparison_cells, components, lowest_reachable
-from linkrank.llm.vectors import matrix, packed, unpacked
+from linkrank.llm.vectors import matrix, packed, unpacked, usual_length
 from linkrank.storage import durable
 
 #: First lists come from runs of so many vectors that random planes sort together, so many times over.
@@ -30,10 +30,11 @@ EDGES = "a bigint, b bigint, near double"
 
 def unit_rows(vectors: DataFrame) -> DataFrame:
     """(vec_id, label, unit) of vectors with a direction and a label; the others link with nothing."""
+    length = usual_length(vectors)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, at = matrix(batch.column(2))
+            rows, at = matrix(batch.column(2), length)
             largest = np.abs(rows).max(1, initial=0)
             at, rows = at[largest > 0], rows[largest > 0] / largest[largest > 0, None]
             unit = packed(rows / np.sqrt((rows**2).sum(1, keepdims=True))) if len(at) else pa.array([], pa.binary())
@@ -155,11 +156,17 @@ def joined_groups(lists: DataFrame, nodes: DataFrame, least: float, keep: int, s
     return groups
 
 
-def audit(nodes: DataFrame, groups: DataFrame, least: float, asked: int) -> float:
-    """Share of the links of ``asked`` vectors, found by comparing them with all, that lie inside groups."""
-    rows = nodes.orderBy(F.xxhash64("id")).limit(asked).select("id", "label", "unit").toArrow()
+def audit(nodes: DataFrame, lists: DataFrame, groups: DataFrame, least: float, asked: int) -> tuple[int, int]:
+    """How many links some vectors have among all others, and how many of them lie inside groups.
+
+    ``asked`` vectors are drawn from all, and as many from those with a known
+    link, so that links are seen in a table that has few.
+    """
+    linked = lists.where(F.col("near") >= least).select(F.col("a").alias("id")).distinct()
+    drawn = [x.orderBy(F.xxhash64("id")).limit(asked).select("id") for x in (nodes, linked)]
+    rows = nodes.join(drawn[0].unionAll(drawn[1]).distinct(), "id").select("id", "label", "unit").toArrow()
     if not len(rows):
-        return 1.0
+        return 0, 0
     ids, labels, units = rows["id"].to_numpy(), rows["label"].to_pylist(), unpacked(rows["unit"], np.float64)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +180,7 @@ def audit(nodes: DataFrame, groups: DataFrame, least: float, asked: int) -> floa
     links = nodes.select("id", "label", "unit").mapInArrow(compare, "a bigint, b bigint")
     of_a, of_b = (groups.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     found = links.join(of_a, "a", "left").join(of_b, "b", "left").agg(F.count("*").alias("n"), F.count_if(F.col("of_a") == F.col("of_b")).alias("met")).first()
-    return found.met / found.n if found.n else 1.0
+    return found.n, found.met
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds: int = 2, most_rounds: int = 8, recall: float = 0.99, asked: int = 256, seed: int = 0) -> DataFrame:
@@ -186,7 +193,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds
     nothing; so do rows with a null vec_id, which stay.  Equal vectors are one
     node of the graph and count as links of each other.  Cosines are taken in
     double precision.  Raises RuntimeError if, after ``most_rounds``, groups hold
-    less than ``recall`` of the links of ``asked`` vectors.
+    less than ``recall`` of the links that ``asked`` vectors of all, and as many
+    with a known link, have among all others.
     """
     rows = durable(unit_rows(vectors))
     same = rows.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -197,12 +205,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds
         if done < rounds:
             continue
         groups = joined_groups(lists, nodes, least, keep, seed + done * 1000)
-        found = audit(nodes, groups, least, asked)
-        if found >= recall:
+        seen, met = audit(nodes, lists, groups, least, asked)
+        if met >= recall * seen:
             break
         lists = durable(shortest_lists(lists.unionAll(first_lists(nodes, keep, seed + done)), keep))
     else:
-        raise RuntimeError(f"groups hold {found:.4f} of the links after {done} rounds, not {recall}: allow more rounds or longer lists")
+        raise RuntimeError(f"groups hold {met} of the links of audited vectors, {seen} in all, after {done} rounds, not {recall:.0%}: allow more rounds or longer lists")
 
     def confirm(table: pa.Table) -> pa.Table:
         """Per vector of a cell: links to others there, and the smallest id it reaches over them."""
@@ -213,7 +221,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, keep: int = 10, rounds
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(ids)]
         counts, smallest = np.zeros(len(ids), np.int64), ids.copy()
         for a, b in zip(cuts, cuts[1:], strict=False):
-            linked = units[a:b] @ units[a:b].T >= least - 1e-15
+            linked = units[a:b] @ units[a:b].T >= least
             np.fill_diagonal(linked, False)
             if across[a]:
                 linked &= block[a:b, None] != block[None, a:b]

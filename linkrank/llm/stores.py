@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from pyarrow import fs
 
 
 def _at(uri: str) -> tuple[fs.FileSystem, str]:
+    uri = re.sub("^s3[an]://", "s3://", uri)  # Hadoop's names for the same store
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{os.path.abspath(uri)}")
 
 

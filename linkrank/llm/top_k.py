@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.vectors import matrix, packed, unpacked
+from linkrank.llm.vectors import matrix, packed, unpacked, usual_length
 from linkrank.storage import durable
 
 #: Dimensions added per step, and candidates per vertical block.
@@ -57,14 +57,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64,
     Takes ``vec_id`` (an integer) and ``embedding``; components count as
     floor(scale * x).  ``is_query`` picks the queries.  Queries and candidates
     are dealt to blocks, and each pair of blocks is one group, so no side is
-    broadcast or held whole.  Vectors that are null, of an odd length or hold
-    null or non-finite components take no part, nor do rows without an id.
-    Products beyond 2**53 are summed as 64-bit integers.
+    broadcast or held whole.  Vectors that are null, of another length than most
+    or hold null or non-finite components take no part, nor do rows without an id.
+    Equal scores go to the smaller id; repeated rows are candidates of their own,
+    but none for a query of the same id.  An empty table gives no rows.  Products beyond 2**53 are summed as 64-bit integers.
     """
 
+    length = usual_length(vectors)
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, at = matrix(batch.column(1))
+            rows, at = matrix(batch.column(1), length)
             codes = packed(np.floor(rows * scale)) if len(at) else pa.array([], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), codes, batch.column(2).take(pa.array(at))], ["vec_id", "codes", "is_query"])
 

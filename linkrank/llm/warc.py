@@ -26,6 +26,8 @@ from linkrank.storage import durable
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "file string, number bigint, record_id string, page_id bigint, digest string, payload_bytes bigint"
+#: Tasks that rewrite or read archives at most.
+TASKS = 10_000
 PAGES = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
@@ -122,7 +124,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         archive = uri.replace("/stream-", "/archive-")
         return pa.table({"archive": [archive], "n_records": [normalise(uri, archive, refers_to)]})
 
-    return durable(files.unionAll(copies).groupBy("file").applyInArrow(rewrite, "archive string, n_records bigint"))
+    # A few small rows stand for each file, so the number of tasks is set by the files.
+    tasks = min(TASKS, max(1, files.count()))
+    return durable(files.unionAll(copies).repartition(tasks, "file").groupBy("file").applyInArrow(rewrite, "archive string, n_records bigint"))
 
 
 def read_record(member: bytes) -> tuple:
@@ -155,4 +159,5 @@ def read_archives(archives: DataFrame, rows_per_read: int = 1000) -> DataFrame:
                     rows.append(read_record(source.read(int(length))))
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], [x.split()[0] for x in PAGES.split(", ")])
 
-    return ranges.repartition("archive", "first").mapInArrow(read, PAGES)
+    tasks = min(TASKS, max(1, ranges.count()))
+    return ranges.repartition(tasks, "archive", "first").mapInArrow(read, PAGES)

@@ -47,6 +47,14 @@ def test_vector_links_are_those_of_all_pairs(spark, vectors):
     assert all(x.n_links == 0 and x.component_id == x.vec_id and x.kept for i, x in got.items() if i >= 5000)
 
 
+def test_files_of_vectors_of_another_length_take_no_part(spark, vectors):
+    short = [(9000 + i, [1.0, 2.0, float(i)], 0, "s", 1) for i in range(40)]
+    table = spark.createDataFrame(vectors[:70], VECTORS).repartition(2).union(spark.createDataFrame(short, VECTORS).coalesce(1))
+    found = {x.vec_id: x for x in near_vectors(table).collect()}
+    assert len(found) == 110 and all(found[x[0]].n_links == 0 for x in short)
+    assert {x.vec_id for x in top_k(table, F.col("vec_id") == 0, k=200).collect()} == {x[0] for x in vectors[1:70]}
+
+
 def test_a_chain_of_links_is_one_group(spark):
     # Vector 5 lies between 1 and 2, which are not linked to each other.
     rows = [(i, [float(np.cos(turn)), float(np.sin(turn))], 0, "s", 1) for i, turn in ((1, 0.0), (5, 0.17), (2, 0.34))]
