@@ -7,7 +7,7 @@ corpus's other tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.mixing import mixed_texts
@@ -15,14 +15,17 @@ from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.packing import pack_documents
 from linkrank.llm.toxicity import fit_toxicity, score_toxicity
 from linkrank.sources.tables import read_table
-from linkrank.storage import scratch_path
+from linkrank.storage import durable, scratch_path
 
 #: Documents with this toxicity or more go.
 TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, does not reject."""
+    """Documents that the toxicity model, trained on the labelled ones, does not reject.
+
+    Null and empty texts are scored like others; repeated rows share their fate.
+    """
     field = fit_toxicity(docs, read_table(spark, folder, "labels"))
     # The other columns travel along with each text, so no row is joined back.
     others = F.struct(*(c for c in docs.columns if c != "text"))
@@ -31,18 +34,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles; rows without an id stay."""
-    kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns).unionAll(docs.where("doc_id IS NULL"))
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    The smallest doc_id of a group stays.  Of equal rows one stays; different
+    texts under one doc_id are documents of their own.  Rows without an id stay,
+    and so do null and empty texts.
+    """
+    named, unnamed = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    doc = F.struct(*docs.columns)
+    rows = named.select(doc.alias("doc"), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("hash"))
+    order = Window.partitionBy("id").orderBy("hash")
+    # Further texts of a doc_id, usually none, go by numbers that no document has.
+    further = rows.select("id", "hash").distinct().withColumn("nth", F.row_number().over(order)).where("nth > 1")
+    own = further.select(F.col("id").alias("of"), F.col("hash").alias("to"), (-F.abs(F.xxhash64("id", "hash") / 2).cast("bigint") - 1).alias("number"))
+    keyed = durable(rows.join(own, (F.col("id") == F.col("of")) & (F.col("hash") == F.col("to")), "left").select("doc", F.coalesce("number", "id").alias("key")))
+    kept = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text")).where("kept").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, "key").dropDuplicates(["key"]).select("doc.*").unionAll(unnamed)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sources in their target proportions."""
+    """Sources in their target proportions; texts without words are in no mix."""
     return mixed_texts(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of fixed length."""
+    """Token sequences of fixed length; a null or empty text gives its end mark."""
     return pack_documents(docs)
 
 
