@@ -33,8 +33,23 @@ NOTICES = {
     "all rights reserved": "reserved",
 }
 TAG = "spdx license identifier"
-#: Identifier beginnings, lower case, and their labels; other identifiers label themselves.
-FAMILIES = {"mit": "mit", "apache-": "apache", "gpl-": "gpl", "lgpl-": "lgpl", "agpl-": "agpl", "bsd-": "bsd", "isc": "isc", "mpl-": "mpl", "epl-": "epl", "cc-by-": "cc-by", "cc0-": "public-domain", "0bsd": "bsd", "unlicense": "public-domain"}
+#: Licence identifiers, lower case and without a suffix, and their labels.
+FAMILIES = {
+    r"mit(-0)?": "mit",
+    r"apache-\d[\d.]*": "apache",
+    r"gpl-\d[\d.]*": "gpl",
+    r"lgpl-\d[\d.]*": "lgpl",
+    r"agpl-\d[\d.]*": "agpl",
+    r"0bsd|bsd-\d-clause(-[a-z-]+)?": "bsd",
+    r"isc": "isc",
+    r"mpl-\d[\d.]*": "mpl",
+    r"epl-\d[\d.]*": "epl",
+    r"cc-by(-[a-z]+)*-\d[\d.]*": "cc-by",
+    r"cc0-\d[\d.]*|unlicense": "public-domain",
+}
+#: What may follow an identifier, and other identifiers, which label themselves: a name with a version, or one of the text's own.
+SUFFIX = r"(\+|-only|-or-later)?"
+OTHERS = re.compile(rf"[a-z][a-z0-9]*(-[a-z]+)*-\d+(\.\d+)*{SUFFIX}|licenseref-[a-z0-9.-]+")
 PERMISSIVE = {"mit", "apache", "bsd", "isc", "public-domain", "cc-by"}
 #: How sure one find of each kind makes us that the text carries a licence.
 SURE = {"tag": 0.95, "named": 0.8, "notice": 0.6}
@@ -48,9 +63,11 @@ WORD_BYTES = bytes(b if b > 0x7F or chr(b) in "0123456789abcdefghijklmnopqrstuvw
 FOUND = "n_words bigint, n_named bigint, first_word bigint, last_word bigint, named_labels array<string>, labels array<string>, expressions array<string>, permissive boolean, score double"
 
 
-def label_of(identifier: str) -> str:
-    found = identifier.lower()
-    return next((label for start, label in FAMILIES.items() if found.startswith(start)), found)
+def label_of(identifier: str) -> str | None:
+    """The label of a licence identifier; None for other words."""
+    found = identifier.lower().rstrip(".:")
+    known = (label for family, label in FAMILIES.items() if re.fullmatch(f"({family}){SUFFIX}", found))
+    return next(known, found if OTHERS.fullmatch(found) else None)
 
 
 def postfix(expression: str) -> list[str]:
@@ -92,8 +109,8 @@ def evaluate(expression: str) -> tuple[set[str], bool]:
             (b, free_b), (a, free_a) = stack.pop(), stack.pop()
             stack.append((a, free_a) if part == "with" else (a | b, free_a or free_b if part == "or" else free_a and free_b))
         elif part not in BINDING:
-            label = label_of(part)
-            stack.append(({label}, label in PERMISSIVE))
+            label = label_of(part)  # none for words that are no licence
+            stack.append(({label} if label else set(), label in PERMISSIVE))
     return stack[-1] if stack else (set(), False)
 
 
@@ -143,7 +160,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     last_word are their smallest and largest starts, null without any.
     ``labels`` also has those of other notices and of tag expressions.
     ``permissive`` says whether every tag expression can be met by permissive
-    licences, null without tags.  A null text is empty; other columns are left out.
+    licences, null without tags.  A null text is empty; repeated rows are reported
+    as often as they occur; other columns are left out.
     """
     names = [x.split()[0] for x in FOUND.split(", ")]
     strings = pa.list_(pa.string())

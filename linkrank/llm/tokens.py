@@ -3,7 +3,7 @@
 Byte-level vocabularies split a text before every blank that follows a letter
 or mark, and no token reaches over such a split.  The pieces between splits
 repeat far more often than whole texts do, so each distinct piece goes through
-the tokenizers library once per worker and its ids are kept.  Texts that hold
+the tokenizers library once per worker and its ids are kept, up to a size.  Texts that hold
 one of the vocabulary's added tokens, such as an end mark, are encoded whole.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,17 +30,22 @@ MARKS = "[\u0130\u0300-\u036F]"
 TEXT_SIZE = 1 << 20
 
 
+def room_of(pieces: Collection[str | bytes]) -> int:
+    """About how many bytes pieces and their ids take when kept."""
+    return 170 * len(pieces) + 3 * sum(map(len, pieces))
+
+
 class TokenIds:
     """Ids of texts under one tokenizer file, with no special tokens put around them."""
 
-    def __init__(self, path: str, kept_pieces: int = 1_600_000):
+    def __init__(self, path: str, kept_bytes: int = 350_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([BLANK_RUN.pattern, *self.added]))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.has_blank = np.array(["Ġ" in (self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
-        self.kept_pieces = kept_pieces
+        self.kept_bytes, self.held = kept_bytes, 0
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -72,9 +77,13 @@ class TokenIds:
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         cut = [None if self.whole.search(x) else x.split(" ") for x in texts]
         distinct = set().union(*(x[1:] for x in cut if x))
-        if len(self.known) + len(distinct) > self.kept_pieces:
+        new = [x for x in distinct if x not in self.known]
+        size = room_of(new)
+        if self.held + size > self.kept_bytes:
             self.known.clear()
-        self._learn([x for x in distinct if x not in self.known])
+            new, self.held, size = list(distinct), 0, room_of(distinct)
+        self.held += size
+        self._learn(new)
         starts = self._encode([text if pieces is None else pieces[0] for text, pieces in zip(texts, cut, strict=True)])
         found = [start.tobytes() + b"".join(map(self.known.__getitem__, (pieces or ())[1:])) for start, pieces in zip(starts, cut, strict=True)]
         return [np.frombuffer(x, self.dtype) for x in found]
@@ -87,18 +96,21 @@ class WordIds(TokenIds):
     words with their punctuation do.
     """
 
-    def __init__(self, path: str, kept_pieces: int = 1_600_000):
-        super().__init__(path, kept_pieces)
+    def __init__(self, path: str, kept_bytes: int = 350_000_000):
+        super().__init__(path, kept_bytes)
         self.whole = re.compile("|".join([MARKS, *self.added]))
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
         self.words: dict[bytes, bytes] = {}
+        self.held_words = 0
 
     def _learn(self, pieces: list[str]) -> None:
         cut = [WORD_END.split(x) for x in pieces]
         lowered = [[x.encode().lower() for x in parts] for parts in cut]  # ASCII letters only
-        if len(self.words) > self.kept_pieces:
+        if self.held_words > self.kept_bytes:
             self.words.clear()
+            self.held_words = 0
         new = {x for parts in lowered for x in parts if x not in self.words}
+        self.held_words += room_of(new)
         words, others = [], []
         for x in new:
             text = x.decode()

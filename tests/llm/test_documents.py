@@ -212,6 +212,31 @@ def test_licence_phrases_and_expressions(spark):
     assert found[5].n_named == 0 and found[6].first_word == 1
 
 
+@pytest.mark.parametrize(
+    ("line", "labels"),
+    [
+        ("see the LICENSE file", set()), ("mitre-x", set()), ("MIT", {"mit"}), ("GPL-2.0-or-later WITH Classpath-exception-2.0 */", {"gpl"}), ("Apache-2.0 OR see", {"apache"}),
+        ("(BSD-3-Clause AND Python-2.0)", {"bsd", "python-2.0"}), ("gpl-", set()), ("LicenseRef-Own.", {"licenseref-own"}), ("none", set()), ("EPL-2.0+", {"epl"}),
+    ],
+)
+def test_only_licence_identifiers_give_labels(line, labels):
+    assert evaluate(line)[0] == labels
+
+
+def test_phrase_places_are_those_of_a_plain_search(spark):
+    rng = np.random.default_rng(11)
+    parts = ["MIT", "license", "apache", "License", "general", "public", "é", "x", "the"]
+    texts = ["".join(w + rng.choice([" ", ", ", "-", "\n"]) for w in rng.choice(parts, rng.integers(0, 60))) for _ in range(200)]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    named = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for x in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[x.doc_id].lower())
+        places = [(i, label) for i in range(len(words)) for phrase, label in named.items() if tuple(words[i : i + len(phrase)]) == phrase]
+        want = (len(words), len(places), min(places, default=(None,))[0], max(places, default=(None,))[0], sorted({y for _, y in places}))
+        assert (x.n_words, x.n_named, x.first_word, x.last_word, x.named_labels) == want
+        assert set(x.named_labels) <= set(x.labels) and 0 <= x.score <= 1
+
+
 def test_with_binds_tighter_than_and_than_or():
     assert postfix("a OR b AND c WITH d") == ["a", "b", "c", "d", "with", "and", "or"]
     assert evaluate("GPL-2.0 WITH Classpath-exception-2.0") == ({"gpl"}, False)

@@ -23,7 +23,7 @@ def test_ids_are_those_of_the_tokenizer():
     parts = ["ab", "É", "s", "'", "'s", ",", " ", "  ", "7", "»", "ß", "_", "\n", "İ", "Ll", "²", "語"]
     texts = [x or "" for x in ODD] + ["".join(rng.choice(parts, 30)) for _ in range(500)]
     tokenizer = Tokenizer.from_file(FILE)
-    for got, text in zip(WordIds(FILE, kept_pieces=300).encode(texts), texts, strict=True):
+    for got, text in zip(WordIds(FILE, kept_bytes=20_000).encode(texts), texts, strict=True):
         assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
@@ -82,3 +82,13 @@ def test_packed_rows_give_the_texts_back(spark):
         assert [at for at, _ in sorted(parts)] == [0, *ends[:-1]]
         assert ends[-1] & (ends[-1] - 1) == 0
     assert pack_by_plan(table.limit(0)).count() == 0
+
+
+def test_kept_pieces_stay_within_their_size():
+    # Texts without blanks, as in scripts that do not part words.
+    tokens = WordIds(FILE, kept_bytes=1_000_000)
+    texts = ["".join(chr(0x4E00 + (i * 7919 + j * 31) % 5000) for j in range(3000)) + " z" for i in range(1500)]
+    for _ in tokens.encode([f"a {x}" for x in texts]):
+        pass
+    # At most the bound and the pieces of the last million characters, not all 4.5 million.
+    assert sum(map(len, tokens.known)) < 1_500_000
