@@ -99,6 +99,14 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
     return (low + high) / 2
 
 
+def plausible_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """The likely similarity, or 0 where so few registers agree that it is far below ``PLAUSIBLE``."""
+    out = np.zeros(len(b))
+    near = np.flatnonzero(np.count_nonzero(a == b, axis=1) >= (PLAUSIBLE - 0.2) * b.shape[1])  # five times the spread below
+    out[near] = likely_similarity(np.broadcast_to(a, b.shape)[near], b[near], np.broadcast_to(size_a, len(b))[near], size_b[near])
+    return out
+
+
 def links_within(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """The smallest member that each of some sets is linked to, over links between them.
 
@@ -166,49 +174,54 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(len(batch), -1) for i in (2, 3))
-            likely = likely_similarity(a, b, batch.column(4).to_numpy(), batch.column(5).to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(likely)], ["a", "b", "likely"])
-
-
-def led(ids: np.ndarray, rows: np.ndarray, sizes: np.ndarray, leaders: list[int], known: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Plausible pairs (leader, member) of one band.
-
-    ``leaders`` are places in the arrays, the first ``known`` rows being leaders
-    of earlier batches; members that no leader speaks for become leaders in turn.
-    """
-    rest = np.arange(known, len(ids))
-    turn = 0
-    while len(rest):
-        if turn == len(leaders):
-            leaders.append(int(rest[0]))
-            rest = rest[1:]
-        leader, turn = leaders[turn], turn + 1
-        likely = likely_similarity(np.broadcast_to(rows[leader], (len(rest), rows.shape[1])), rows[rest], sizes[leader], sizes[rest])
-        near = ids[rest[likely >= PLAUSIBLE]]
-        yield np.full(len(near), ids[leader]), near
-        rest = rest[likely < SETTLED]
+            likely = plausible_similarity(a, b, batch.column(4).to_numpy(), batch.column(5).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(6), pa.array(likely)], ["a", "b", "bands", "likely"])
+
+
+class Band:
+    """The leaders of one band, found batch by batch, and which of them are joined."""
+
+    def __init__(self, width: int):
+        self.ids, self.sizes, self.joined = (np.zeros(0, np.int64) for _ in range(3))
+        self.rows = np.zeros((0, width), np.uint16)
+
+    def add(self, ids: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Plausible pairs that join more members; those no leader speaks for become leaders in turn."""
+        known = len(self.ids)
+        ids, sizes, rows = np.r_[self.ids, ids], np.r_[self.sizes, sizes], np.r_[self.rows, rows]
+        joined = np.r_[self.joined, ids[known:]]
+        leaders, rest, turn = list(range(known)), np.arange(known, len(ids)), 0
+        while len(rest):
+            if turn == len(leaders):
+                leaders.append(int(rest[0]))
+                rest = rest[1:]
+            leader, turn = leaders[turn], turn + 1
+            likely = plausible_similarity(rows[leader : leader + 1], rows[rest], sizes[leader], sizes[rest])
+            near = rest[likely >= PLAUSIBLE]
+            groups, first = np.unique(joined[near], return_index=True)
+            new = groups != joined[leader]
+            yield from ((int(ids[leader]), int(ids[x])) for x in near[first[new]])
+            if new.any():
+                joined[np.isin(joined, groups[new])] = joined[leader]
+            rest = rest[likely < SETTLED]
+        self.ids, self.sizes, self.rows, self.joined = (x[leaders] for x in (ids, sizes, rows, joined))
 
 
 def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs within bands, from rows (band, id, registers, size) in the order of bands."""
-    current, kept = None, None
+    """Pairs that join plausible members within bands, from rows (band, id, registers, size) in the order of bands."""
+    current, band = None, None
     for batch in batches:
         if not len(batch):
             continue
         bands, ids, sizes = (batch.column(i).to_numpy() for i in (0, 1, 3))
         rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(len(batch), -1)
         cuts = [0, *(np.flatnonzero(np.diff(bands)) + 1).tolist(), len(bands)]
-        found = []
+        found: list[tuple[int, int]] = []
         for a, b in zip(cuts, cuts[1:], strict=False):
-            part = ids[a:b], rows[a:b], sizes[a:b]
-            known = 0
-            if bands[a] == current:
-                known = len(kept[0])
-                part = tuple(np.concatenate(x) for x in zip(kept, part, strict=True))
-            leaders = list(range(known))
-            found += led(*part, leaders, known)
-            current, kept = bands[a], tuple(x[leaders] for x in part)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)] if found else [pa.array([], pa.int64())] * 2, ["a", "b"])
+            if band is None or bands[a] != current:
+                current, band = bands[a], Band(rows.shape[1])
+            found += band.add(ids[a:b], rows[a:b], sizes[a:b])
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
 def plausible_pairs(sets: DataFrame) -> DataFrame:
@@ -223,15 +236,17 @@ def plausible_pairs(sets: DataFrame) -> DataFrame:
     found = []
     for _ in range(2):
         smallest = left.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-        met = durable(left.withColumnRenamed("id", "b").join(smallest, "band").where("a < b"))
+        met = left.withColumnRenamed("id", "b").join(smallest, "band").where("a < b").groupBy("a", "b").agg(F.collect_list("band").alias("bands"))
         a, b = (sets.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
-        pairs = met.select("a", "b").distinct().join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb")
-        judged = durable(pairs.mapInArrow(_estimate, "a bigint, b bigint, likely double"))
+        pairs = met.join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb", "bands")
+        judged = durable(pairs.mapInArrow(_estimate, "a bigint, b bigint, bands array<bigint>, likely double"))
         found.append(judged.where(F.col("likely") >= PLAUSIBLE).select("a", "b"))
-        left = met.join(judged.where(F.col("likely") < SETTLED), ["a", "b"]).select("band", F.col("b").alias("id"))
+        left = judged.where(F.col("likely") < SETTLED).select(F.explode("bands").alias("band"), F.col("b").alias("id"))
     several = left.join(left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band")
-    rest = several.join(sets, "id").select("band", "id", "registers", "n_shingles").repartition("band").sortWithinPartitions("band", "id")
-    return found[0].unionAll(found[1]).unionAll(rest.mapInArrow(_lead, "a bigint, b bigint"))
+    # Small rows that take long: more tasks than their bytes ask for.
+    tasks = 8 * sets.sparkSession.sparkContext.defaultParallelism
+    rest = several.join(sets, "id").select("band", "id", "registers", "n_shingles").repartition(tasks, "band").sortWithinPartitions("band", "id")
+    return found[0].unionAll(found[1]).unionAll(durable(rest.mapInArrow(_lead, "a bigint, b bigint")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -248,7 +263,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = durable(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")))
     groups = durable(components(plausible_pairs(sets)).join(sets.select("id", F.col("n_shingles").alias("weight")), "id"))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    # Texts of groups' members alone, so that later joins do not move all texts again.
+    texts = durable(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(groups.select("id"), "id"))
 
     def confirm(table: pa.Table) -> pa.Table:
         ids, members = table["id"].to_numpy(), table["component"].to_numpy()
