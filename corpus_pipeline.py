@@ -46,8 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     order = Window.partitionBy("id").orderBy("hash")
     # Further texts of a doc_id, usually none, go by numbers that no document has.
     further = rows.select("id", "hash").distinct().withColumn("nth", F.row_number().over(order)).where("nth > 1")
-    own = further.select(F.col("id").alias("of"), F.col("hash").alias("to"), (-F.abs(F.xxhash64("id", "hash") / 2).cast("bigint") - 1).alias("number"))
-    keyed = durable(rows.join(own, (F.col("id") == F.col("of")) & (F.col("hash") == F.col("to")), "left").select("doc", F.coalesce("number", "id").alias("key")))
+    own = durable(further.select(F.col("id").alias("of"), F.col("hash").alias("to"), (-F.abs(F.xxhash64("id", "hash") / 2).cast("bigint") - 1).alias("number")))
+    keyed = rows.select("doc", F.col("id").alias("key"))
+    if not own.isEmpty():
+        keyed = rows.join(own, (F.col("id") == F.col("of")) & (F.col("hash") == F.col("to")), "left").select("doc", F.coalesce("number", "id").alias("key"))
     kept = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text")).where("kept").select(F.col("doc_id").alias("key")).distinct()
     return keyed.join(kept, "key").dropDuplicates(["key"]).select("doc.*").unionAll(unnamed)
 
