@@ -59,10 +59,10 @@ def top_k(ranks: DataFrame, k: int) -> DataFrame:
     )
 
 
-def with_positions(ranks: DataFrame) -> DataFrame:
-    """Every page with its 1-based position in the descending ranking.
+def numbered(rows: DataFrame, *order, name: str = "position") -> DataFrame:
+    """``rows`` with their 1-based place in the given order as column ``name``.
 
-    A global sort range-partitions the ranking and is checkpointed, so its
+    A global sort range-partitions the rows and is checkpointed, so its
     partitions and their order are fixed.  Each partition's row count gives
     its offset (one small row per partition, a bound that holds for any
     data); a row's position is its partition's offset plus its index within
@@ -70,20 +70,18 @@ def with_positions(ranks: DataFrame) -> DataFrame:
     33 bits.  No step holds more than one partition of rows, and everything
     stays in built-in expressions.
     """
-    ordered = durable(sort_ranks(ranks).select("url", "rank"))
-    tagged = ordered.select(
-        "url",
-        "rank",
-        F.spark_partition_id().alias("part"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
+    ordered = durable(rows.orderBy(*order))
+    tagged = ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row_id"))
     counts = ordered.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("rows"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     index = F.col("row_id") - F.shiftleft(F.col("part").cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), "part").select(
-        "url", "rank", (F.col("offset") + index + 1).alias("position")
-    )
+    return tagged.join(F.broadcast(offsets), "part").select(*rows.columns, (F.col("offset") + index + 1).alias(name))
+
+
+def with_positions(ranks: DataFrame) -> DataFrame:
+    """Every page with its 1-based position in the descending ranking."""
+    return numbered(ranks.select("url", "rank"), *rank_order())
 
 
 def rank_deciles(ranks: DataFrame) -> DataFrame:
