@@ -291,29 +291,68 @@ def test_few_unseen_followers_are_taken_for_seen_ones(spark, scratch):
     n = 60_000
     texts = [" ".join(f"often f{i}" for i in range(a, a + 1000)) for a in range(0, n, 1000)]
     model = language_model.train(spark.createDataFrame([(x,) for x in texts], "text string"), scratch("followers"))
-    often, unseen = find_words(pa.array(["often"])).hashes, find_words(pa.array([" ".join(f"u{i}" for i in range(n))])).hashes
-    before = np.repeat(often, n)
-    found = language_model.pair_counts(model, language_model.contexts(before, unseen, model.frequent), unseen)
+    unseen = find_words(pa.array([" ".join(f"often u{i}" for i in range(n))])).hashes
+    found, _, _ = language_model.look_up(model, language_model.salted(unseen[::2], unseen[1::2], model.bits), unseen[1::2], np.zeros(n, np.uint32))
     assert (found > 0).sum() <= 5
 
 
-def test_large_counts_keep_apart():
-    counts = np.array([1, 127, 128, 7_000_000, 10**9, 10**12])
-    parts = language_model.parts_for(10**12)
-    got = language_model.count_of(language_model.code_of(counts, parts), parts)
-    assert got[:3].tolist() == [1, 127, 128]
-    assert (got <= counts * 1.0001).all() and (got >= counts * 0.8).all()
-
-
-def test_pair_probabilities_sum_to_one(spark, scratch):
-    rows = [(i, prose(i, 50)) for i in range(40)]
-    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
-    model = language_model.train(texts, scratch("sum"))
-    vocabulary = sorted({w for _, text in rows for w in text.split()})
-    asked = spark.createDataFrame([(i, f"w1 {w}") for i, w in enumerate(vocabulary)] + [(-1, "w1"), (-2, "w1 never-seen")], "doc_id bigint, text string")
-    score = {x.doc_id: x.score for x in language_model.score_texts(asked, model).collect()}
-    ends = {x.doc_id: x.score for x in language_model.score_texts(spark.createDataFrame([(i, w) for i, w in enumerate(vocabulary)], "doc_id bigint, text string"), model).collect()}
-    assert all(np.isfinite([*score.values(), *ends.values()]))
+def test_coded_probabilities_are_close_and_never_too_high():
+    chances = np.array([1, 0.999, 0.5, 0.01, 1e-6, 1e-12])
+    coded = language_model.Chances.down_to(1e-12)
+    got = coded.values[coded.code(chances)]
+    assert got[0] == 1 and (got <= chances * 1.0001).all() and (got >= chances * 0.89).all()
+
+
+class PlainModel:
+    """The same probabilities from plain counts; only the discounts come from the trie's files."""
+
+    def __init__(self, texts: list[list[str]], model: language_model.Model):
+        self.model, self.taken = model, {}
+        self.count, self.after = Counter(), {}
+        for text in texts:
+            words = ["<start>", *text, "<end>"]
+            self.count.update(words[1:])
+            for size in (1, 2):
+                for i in range(len(words) - size):
+                    self.after.setdefault(tuple(words[i : i + size]), Counter())[words[i + size]] += 1
+        names = sorted(self.count - Counter(["<end>"] * self.count["<end>"]))
+        self.hash = dict(zip(names, find_words(pa.array([" ".join(names)])).hashes, strict=True)) | {"<start>": language_model.START, "<end>": language_model.END}
+
+    def discount(self, context: tuple[str, ...], word: str) -> float:
+        m, h = self.model, [np.array([self.hash[x]]) for x in (*context, word)]
+        whole = language_model.pair_of(*h[:2]) if len(context) == 2 else h[0]
+        if whole[0] in (m.pairs if len(context) == 2 else m.words):
+            entry, level = language_model.salted(whole, h[-1], m.bits), 0
+        else:
+            entry, level = (language_model.salted(h[0], h[1], m.bits) if h[0][0] in m.words else h[0]), len(context) - 1
+        return language_model.shard(m.files[int(entry[0]) >> (64 - m.bits)]).discounts[level]
+
+    def chance(self, context: tuple[str, ...], word: str) -> float:
+        if not context:
+            return (self.count[word] + 1) / (self.count.total() + len(self.count) + 1)
+        seen, shorter = self.after.get(context), self.chance(context[1:], word)
+        if not seen:
+            return shorter
+        if context not in self.taken:
+            self.taken[context] = {x: self.discount(context, x) for x in seen}
+        taken = self.taken[context]
+        return (seen[word] - taken.get(word, 0) + sum(taken.values()) * shorter) / seen.total()
+
+
+def test_language_model_scores_are_those_of_plain_counts(spark, scratch):
+    rng = np.random.default_rng(5)
+    texts = [[f"w{min(x, 3000)}" for x in rng.zipf(1.3, rng.integers(0, 120))] for _ in range(250)]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    model = language_model.train(table.where("doc_id >= 50"), scratch("plain"))
+    plain = PlainModel(texts[50:], model)
+    assert len(model.pairs) and len(model.words) < len(plain.count)  # frequent and other contexts both occur
+    context = next(x for x in plain.after if len(x) == 2 and len(plain.after[x]) > 3)
+    assert sum(plain.chance(context, x) for x in [*plain.count, "unknown"]) == pytest.approx(1)
+    for row in language_model.score_texts(table, model).collect():
+        words = [*texts[row.doc_id], "<end>"]
+        history = ["<start>", *words]
+        wanted = sum(math.log10(plain.chance(tuple(history[max(0, i - 1) : i + 1]), x)) for i, x in enumerate(words))
+        assert wanted - 0.03 * len(words) <= row.score <= wanted + 1e-6
 
 
 def test_empty_tables_give_empty_results(spark, scratch):
