@@ -43,6 +43,8 @@ START, END = np.uint64(1), np.uint64(2)
 CONTEXT_BITS = 44
 #: A word or pair is frequent from this share of all tokens.
 FREQUENT = 1 / 1000
+#: Text scored at once, which bounds a task's memory.
+SCORED_BYTES = 1 << 22
 
 
 class Chances:
@@ -374,7 +376,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SCORED_BYTES):
                 before, after, first = neighbours(part.column(1))
                 words, which = np.unique(np.r_[after, START], return_inverse=True)
                 counts, kept_back = word_counts(model, words)
