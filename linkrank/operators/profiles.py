@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import extract_links, extract_triples
-
+from linkrank.operators.links import dealt_by_pair, extract_links, extract_triples
 
 
 def page_table(links: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def page_table(links: DataFrame) -> DataFrame:
     share of the links never gathers its rows in one task.  Every page
     report below reads this one chain, so the dump is read and tokenised once.
     """
-    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = dealt_by_pair(links).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
     as_source = F.struct(
         F.col("src").alias("url"),
         F.lit(1).alias("out_degree"),
@@ -100,7 +99,7 @@ def graph_profile(lines: DataFrame) -> DataFrame:
 
 def repeated_links(lines: DataFrame) -> DataFrame:
     """Link pairs found on two or more lines, with line and predicate counts."""
-    triples = extract_triples(lines)
+    triples = dealt_by_pair(extract_triples(lines))
     return (
         triples.groupBy("src", "dst")
         .agg(
@@ -118,7 +117,7 @@ def predicate_counts(lines: DataFrame) -> DataFrame:
     combined map-side - is summed per predicate, so each line is tokenised
     once and the few predicate keys only ever see partial counts.
     """
-    per_pair = extract_triples(lines).groupBy("predicate", "src", "dst").agg(
+    per_pair = dealt_by_pair(extract_triples(lines)).groupBy("predicate", "src", "dst").agg(
         F.count(F.lit(1)).alias("lines")
     )
     return per_pair.groupBy("predicate").agg(

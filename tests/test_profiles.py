@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkrank.operators import profiles as P
+from linkrank.operators.links import dealt_by_pair, distinct_links
 
 edge = st.tuples(st.sampled_from("abcdef"), st.sampled_from("abcdef"))
 
@@ -77,3 +78,14 @@ def test_profiles_read_the_dump_text_once(spark, sf):
                   gq.file_line_profile, gq.predicate_counts):
         df = query(spark, folder)
         assert _scans_of(df, "value") == 1, query.__name__
+
+
+def test_pairs_are_dealt_over_tasks_that_follow_their_number(spark):
+    pairs = spark.range(1000).selectExpr("concat('a', id % 7) AS src", "concat('b', id % 400) AS dst")
+    dealt = dealt_by_pair(pairs, rows_per_task=50)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert dealt_by_pair(pairs, rows_per_task=500) is pairs
+    # Grouping keeps to these tasks: no task gets more pairs because the session has few partitions.
+    grouped = distinct_links(dealt)
+    assert grouped.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, grouped.collect())) == sorted(set(map(tuple, pairs.collect())))
