@@ -43,10 +43,11 @@ def spread_contributions(links: DataFrame, degrees: DataFrame, ranks: DataFrame)
     """One ``(url, contrib)`` row per link: an equal share of the source's rank.
 
     ``links`` are distinct and ``degrees`` their out-degrees.  Shares are worked
-    out once per source, so a source's links are never gathered in one row.
+    out once per source, so a source's links are never gathered in one row, and
+    links stream past a hash table of the shares instead of being sorted.
     """
     shares = degrees.join(ranks, "url").select(F.col("url").alias("src"), (F.col("rank") / F.col("out_degree")).alias("contrib"))
-    return links.join(shares, "src").select(F.col("dst").alias("url"), "contrib")
+    return links.join(shares.hint("shuffle_hash"), "src").select(F.col("dst").alias("url"), "contrib")
 
 
 def sum_contributions(contributions: DataFrame) -> DataFrame:
