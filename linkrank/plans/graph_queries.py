@@ -188,7 +188,7 @@ def extract_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_links(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct links of the dump, whatever their predicate."""
-    return L.distinct_links(_links(spark, folder))
+    return L.distinct_links(L.dealt_by_pair(_links(spark, folder)))
 
 
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +213,7 @@ def seed_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_round(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Distinct links, saved once so that the dump is read once, with out-degrees and starting ranks."""
-    links = durable(L.distinct_links(_links(spark, folder)))
+    links = durable(L.distinct_links(L.dealt_by_pair(_links(spark, folder))))
     degrees = links.groupBy(F.col("src").alias("url")).agg(F.count(F.lit(1)).alias("out_degree"))
     degrees = durable(degrees)
     return links, degrees, R.seed_ranks(degrees)
