@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.operators.links import distinct_links, extract_links
+from linkrank.operators.links import dealt_by_pair, distinct_links, extract_links
 from linkrank.operators.reports import max_rank_entity
-from linkrank.plans.pagerank import Layout, prepare_graph, round_layout, run_rounds, seed
+from linkrank.plans.pagerank import Layout, prepare_graph, round_layout, run_rounds, seed, session_conf
 from linkrank.sources.text import scan_text_lines, write_ranking_text, write_top_summary
 
 
@@ -108,7 +108,7 @@ def write_links_table(lines: DataFrame, path: str, mode: str = "overwrite") -> D
     ``mode="errorifexists"`` to refuse an existing table instead.  Returns
     the table as read back from ``path``.
     """
-    distinct_links(extract_links(lines)).write.mode(mode).parquet(path)
+    distinct_links(dealt_by_pair(extract_links(lines))).write.mode(mode).parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
@@ -129,13 +129,14 @@ def write_checked_lines(
     good, reason`` read back, which reads no line text.
     """
     spark = checks.sparkSession
-    checks.select("source_file", "line_no", "value", "reason", "good").write.mode(mode).partitionBy(
-        "good"
-    ).parquet(checked_path)
+    rows = checks.select("source_file", "line_no", "value", "reason", "good")
+    # A file for each check result stays open, so that tasks need not sort their lines.
+    with session_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        rows.write.mode(mode).partitionBy("good").parquet(checked_path)
     checked = spark.read.schema(CHECKED_LINES_SCHEMA).parquet(checked_path)
     if links_path is not None:
         good_lines = checked.where(F.col("good")).select("value")
-        distinct_links(extract_links(good_lines)).write.mode(mode).parquet(links_path)
+        distinct_links(dealt_by_pair(extract_links(good_lines))).write.mode(mode).parquet(links_path)
     return checked.select("source_file", "line_no", "good", "reason")
 
 

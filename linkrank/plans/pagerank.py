@@ -122,7 +122,8 @@ def _layout_name(layout: Layout) -> str:
 
 
 @contextlib.contextmanager
-def _session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Context in which the session has ``settings``."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -142,7 +143,7 @@ def partitioned_rounds(spark: SparkSession, partitions: int):
     Aggregates and joins planned inside it hash into exactly ``partitions``
     partitions, and checkpoints written inside it keep that partitioning.
     """
-    return _session_conf(
+    return session_conf(
         spark,
         {
             "spark.sql.adaptive.enabled": "false",
