@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from linkrank.llm.tokens import token_ids, tokenizer_file
+from linkrank.llm.words import slices
 
 
 class OpenSequences:
@@ -77,15 +78,16 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
         tokens = token_ids(path)
         sequences = OpenSequences(length, most_open, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            encoded = [np.append(ids, end_id).astype("<u4") for ids in tokens.encode(texts)]
+            texts = ([x or "" for x in part.column(1).to_pylist()] for part in slices(batch))
+            encoded = [np.append(ids, end_id).astype("<u4") for some in texts for ids in tokens.encode(some)]
             pieces = [(row, piece, start, size) for row, ids in enumerate(encoded) for piece, (start, size) in enumerate(cut(len(ids), length))]
             pieces.sort(key=lambda x: -x[3])
-            rows = [(piece, start, size, encoded[row][start : start + size].tobytes(), *sequences.place(size)) for row, piece, start, size in pieces]
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
-            arrays = [pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([x[0] for x in pieces], pa.int64())), *arrays], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+            for first in range(0, len(pieces), 2048):  # few at a time, as ids are copied
+                some = pieces[first : first + 2048]
+                rows = [(piece, start, size, encoded[row][start : start + size].tobytes(), *sequences.place(size)) for row, piece, start, size in some]
+                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
+                arrays = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([x[0] for x in some], pa.int64())), *arrays], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint")

@@ -76,6 +76,27 @@ def test_pieces_give_the_library_s_ids(rows):
     assert [x.tolist() for x in own.encode(texts)] == [x.ids for x in Tokenizer.from_file(tokenizer_file(None)).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_random_texts_give_the_library_s_ids():
+    rng = np.random.default_rng(0)
+    parts = ["ab", "É", "'s", "'", ",", " ", " ", "  ", "7", "»", "\n", "\r\n", "\t", "Σ", "²", "語", "\u0301", "\0"]
+    texts = ["".join(rng.choice(parts, 12)) for _ in range(3000)]
+    library = Tokenizer.from_file(tokenizer_file(None))
+    assert [x.tolist() for x in TokenIds(tokenizer_file(None), kept_bytes=20_000).encode(texts)] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    tokens = TokenIds(tokenizer_file(None))
+    assert len(list(tokens.encode(["a word, word; word. word", "a word! word"]))) == 2
+    assert sorted(tokens.known) == [" word", "!", ",", ".", ";", "a"]
+
+
+def test_kept_ids_take_no_more_than_their_room():
+    tokens = TokenIds(tokenizer_file(None), kept_bytes=1_000_000)
+    for i in range(0, 300_000, 50_000):
+        list(tokens.encode([" ".join(f"w{j}" for j in range(i, i + 50_000))]))
+        assert tokens.known.nbytes() <= 1_000_000
+
+
 def ids_of(text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(tokenizer_file(None))
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
