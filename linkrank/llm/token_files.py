@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.elias_fano import EliasFano
 from linkrank.llm.stores import new_file, open_file
 from linkrank.llm.tokens import token_ids, tokenizer_file
+from linkrank.llm.words import slices
 from linkrank.storage import durable
 
 MARK = b"TOKIDS01"
@@ -97,7 +98,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, number = token_ids(path), TaskContext.get().partitionId(), 0
-        rows = ((i, ids) for b in batches if len(b) for i, ids in zip(b.column(0).to_pylist(), tokens.encode([x or "" for x in b.column(1).to_pylist()]), strict=True))
+        rows = ((i, ids) for batch in batches for b in slices(batch) for i, ids in zip(b.column(0).to_pylist(), tokens.encode([x or "" for x in b.column(1).to_pylist()]), strict=True))
         row = next(rows, None)
         while row:
             uri = f"{folder}/part-{part:06d}-{number:04d}.tokens"
