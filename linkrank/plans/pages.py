@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.spelling import page_of
 from linkrank.operators.labels import trimmed_labels
 from linkrank.operators.links import degrees
+from linkrank.operators.numbering import numbered_links
 from linkrank.operators.ranking import BASE, DAMPING
 from linkrank.operators.reports import top_k
 from linkrank.plans.pagerank import link_shares, prepare_graph, round_layout, run_rounds, seed
@@ -32,10 +33,10 @@ def topic_ranks(links: DataFrame, topics: Iterable[str], rounds: int = 10) -> Da
     round moves ranks only.
     """
     spark = links.sparkSession
-    graph = prepare_graph(links)
-    chosen = spark.createDataFrame([(x,) for x in sorted(set(topics))], "topic string")
-    pages = graph.all_edges().select(F.explode(F.array("src", "dst")).alias("topic"))
-    found = durable(pages.join(chosen, "topic").distinct())
+    numbered = numbered_links(links)
+    graph = prepare_graph(numbered.links, deduplicate=False)
+    chosen = spark.createDataFrame([(x,) for x in sorted(set(topics))], "url string")
+    found = durable(numbered.pages.join(chosen, "url").select(F.col("number").alias("topic")))
     home = found.select("topic", F.col("topic").alias("url"))
     with round_layout(graph):
         ranks = durable(home.withColumn("rank", F.lit(1.0)).repartition(graph.partitions, "url"))
@@ -43,7 +44,7 @@ def topic_ranks(links: DataFrame, topics: Iterable[str], rounds: int = 10) -> Da
             passed = link_shares(graph, ranks, "topic").select("topic", F.col("dst").alias("url"), (F.col("share") * DAMPING).alias("rank"))
             new = passed.unionByName(home.withColumn("rank", F.lit(BASE))).groupBy("topic", "url").agg(F.sum("rank").alias("rank"))
             ranks = durable(new.repartition(graph.partitions, "url"))
-    return ranks.select("topic", "url", "rank")
+    return numbered.named(ranks.select("topic", "url", "rank"), "topic", "url")
 
 
 def top_page_sources(links: DataFrame, k: int = 100, rounds: int = 10) -> DataFrame:
