@@ -9,6 +9,7 @@ from model import as_dict, close, ranks_after
 
 from linkrank.operators import ranking as R
 from linkrank.operators.links import distinct_links, out_degree
+from linkrank.plans import pagerank as PR
 from linkrank.plans.pagerank import pagerank, prepare_graph, rank_history, rank_until_stable, top_stability
 
 GRAPHS = {
@@ -80,6 +81,17 @@ def test_history_and_stable_rounds(spark):
     assert {r.rounds for r in stable.collect()} == {1}
 
 
+def test_only_links_between_linking_pages_are_followed_every_round(spark, monkeypatch):
+    pairs = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("a", "end"), ("c", "end"), ("c", "stop")]
+    followed = []
+    step = PR.step
+    monkeypatch.setattr(PR, "step", lambda graph, ranks: followed.append(graph.all_edges().count()) or step(graph, ranks))
+    rows = PR.rank_until_stable(spark.createDataFrame(pairs, "src string, dst string"), tolerance=0.05).collect()
+    rounds = rows[0].rounds
+    assert rounds > 3 and followed[0] == 4 and followed.count(4) == rounds and followed.count(3) <= 4
+    assert close({r.url: r.rank for r in rows}, ranks_after(pairs, rounds))
+
+
 def test_spread_sources_have_bounded_keys(spark):
     pairs = [("hub", f"p{i}") for i in range(50)] + [(f"p{i}", "hub") for i in range(50)]
     links = spark.createDataFrame(pairs, "src string, dst string")
