@@ -231,3 +231,10 @@ def test_checkpoints_keep_their_partitioning_and_scratch_paths_are_fresh(spark):
     assert "Exchange" not in plan, plan
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and first.startswith(checkpoint_dir(spark).rstrip("/"))
+
+
+def test_distinct_links_are_not_deduplicated_again(spark, monkeypatch):
+    pairs = [("a", "b"), ("b", "a"), ("b", "c")]
+    monkeypatch.setattr(MC, "distinct_links", None)
+    got = as_dict(monte_carlo_rank(spark.createDataFrame(pairs, "src string, dst string"), rounds=2, deduplicate=False))
+    assert close(got, ranks_after(pairs, 2))
