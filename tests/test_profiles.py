@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import re
+from functools import partial
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkrank.operators import profiles as P
-from linkrank.operators.links import dealt_by_pair, distinct_links
+from linkrank.operators.links import dealt_by_pair, distinct_links, extract_links
 
 edge = st.tuples(st.sampled_from("abcdef"), st.sampled_from("abcdef"))
 
@@ -84,8 +86,20 @@ def test_pairs_are_dealt_over_tasks_that_follow_their_number(spark):
     pairs = spark.range(1000).selectExpr("concat('a', id % 7) AS src", "concat('b', id % 400) AS dst")
     dealt = dealt_by_pair(pairs, rows_per_task=50)
     assert dealt.rdd.getNumPartitions() == 20
-    assert dealt_by_pair(pairs, rows_per_task=500) is pairs
+    # The session's 4 shuffle partitions could hold them, but Spark would merge those.
+    assert dealt_by_pair(pairs, rows_per_task=500).rdd.getNumPartitions() == 4
+    assert dealt_by_pair(pairs, rows_per_task=1000) is pairs
     # Grouping keeps to these tasks: no task gets more pairs because the session has few partitions.
     grouped = distinct_links(dealt)
     assert grouped.rdd.getNumPartitions() == 20
     assert sorted(map(tuple, grouped.collect())) == sorted(set(map(tuple, pairs.collect())))
+
+
+@pytest.mark.parametrize("report", [P.degree_histogram])
+def test_page_reports_bound_the_rows_of_a_task(spark, monkeypatch, report):
+    monkeypatch.setattr(P, "dealt_by_pair", partial(dealt_by_pair, rows_per_task=50))
+    # Made-up links: three tasks' worth, fewer than the session's shuffle partitions.
+    lines = spark.range(150).selectExpr("concat('a', id % 7, ' links b', id) AS value")
+    plan = report(lines if report is P.graph_profile else extract_links(lines))._jdf.queryExecution().executedPlan().toString()
+    dealt = [x for x in plan.splitlines() if "REPARTITION_BY_NUM" in x]
+    assert len(dealt) == 1 and ", 4)" in dealt[0], plan
