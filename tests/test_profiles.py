@@ -95,7 +95,7 @@ def test_pairs_are_dealt_over_tasks_that_follow_their_number(spark):
     assert sorted(map(tuple, grouped.collect())) == sorted(set(map(tuple, pairs.collect())))
 
 
-@pytest.mark.parametrize("report", [P.degree_histogram, P.graph_profile, P.self_loops])
+@pytest.mark.parametrize("report", [P.degree_histogram, P.graph_profile, P.self_loops, P.sink_pages])
 def test_page_reports_bound_the_rows_of_a_task(spark, monkeypatch, report):
     monkeypatch.setattr(P, "dealt_by_pair", partial(dealt_by_pair, rows_per_task=50))
     # Made-up links: three tasks' worth, fewer than the session's shuffle partitions.
