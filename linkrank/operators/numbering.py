@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.links import dealt_by_pair, distinct_links
 from linkrank.storage import durable
 
 
@@ -49,7 +50,7 @@ def numbered_links(links: DataFrame) -> NumberedLinks:
         if pages.groupBy("number").count().where("count > 1").isEmpty():
             break
     numbers = (page_number(F.col(end), salt).alias(end) for end in ("src", "dst"))
-    numbered = durable(pairs.select(*numbers).distinct())
+    numbered = durable(distinct_links(dealt_by_pair(pairs.select(*numbers))))
     pairs.unpersist()
     return NumberedLinks(numbered, pages)
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.operators.links import dealt_by_pair, distinct_links, extract_links
+from linkrank.operators.numbering import NumberedLinks, numbered_links
 from linkrank.operators.reports import max_rank_entity
 from linkrank.plans.pagerank import Layout, prepare_graph, round_layout, run_rounds, seed, session_conf
 from linkrank.sources.text import scan_text_lines, write_ranking_text, write_top_summary
@@ -176,9 +177,13 @@ def _round_path(state_dir: str, k: int) -> str:
     return f"{state_dir.rstrip('/')}/ranks/round={k:05d}"
 
 
+def _numbered_round_path(state_dir: str, k: int) -> str:
+    return f"{state_dir.rstrip('/')}/numbered_ranks/round={k:05d}"
+
+
 def finished_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    """Rounds whose ranks were completely saved under ``state_dir``."""
-    fs, hpath = _fs(spark, f"{state_dir.rstrip('/')}/ranks")
+    """Rounds whose ranks :func:`rank_link_dump_resumable` completely saved under ``state_dir``."""
+    fs, hpath = _fs(spark, f"{state_dir.rstrip('/')}/numbered_ranks")
     if not fs.exists(hpath):
         return []
     done = []
@@ -195,6 +200,18 @@ class StoppedAfterRound(RuntimeError):
     """Raised when a run is told to stop after a given round."""
 
 
+def _saved_links(lines: DataFrame, state_dir: str) -> NumberedLinks:
+    """The numbered links of ``lines``, written under ``state_dir`` unless an earlier run did."""
+    spark = lines.sparkSession
+    links_path, pages_path = (f"{state_dir.rstrip('/')}/{name}" for name in ("numbered_links", "pages"))
+    # The links are written last, so that they never stand beside pages numbered otherwise.
+    if not _exists(spark, f"{links_path}/_SUCCESS"):
+        numbered = numbered_links(extract_links(lines))
+        numbered.pages.write.mode("overwrite").parquet(pages_path)
+        numbered.links.write.mode("overwrite").parquet(links_path)
+    return NumberedLinks(spark.read.parquet(links_path), spark.read.parquet(pages_path))
+
+
 def rank_link_dump_resumable(
     lines: DataFrame,
     state_dir: str,
@@ -204,41 +221,41 @@ def rank_link_dump_resumable(
 ) -> DataFrame:
     """Rank with every finished round saved; restart where the last one ended.
 
-    ``state_dir`` holds the distinct links (written once) and the ranks of
-    each finished round as Parquet, each marked complete by Spark's success
-    file.  A run started on the same folder reads the newest complete round
-    and runs only the rounds left, so an interrupted run and an uninterrupted
-    one give the same rows.  ``stop_after`` ends a run after that round, to
-    exercise a restart.
+    ``state_dir`` holds the distinct links and their pages (written once), the
+    ranks of each finished round by page number and the final ranking as Parquet,
+    each marked complete by Spark's success file.  A run started on the same
+    folder reads the newest complete round and runs only the rounds left, so an
+    interrupted run and an uninterrupted one give the same rows.  ``stop_after``
+    ends a run after that round, to exercise a restart.
     """
     spark = lines.sparkSession
-    links_path = f"{state_dir.rstrip('/')}/links"
-    if not _exists(spark, f"{links_path}/_SUCCESS"):
-        write_links_table(lines, links_path)
-    links = spark.read.parquet(links_path)
-    graph = prepare_graph(links, layout, deduplicate=False)
+    numbered = _saved_links(lines, state_dir)
+    graph = prepare_graph(numbered.links, layout, deduplicate=False)
 
     done = [k for k in finished_rounds(spark, state_dir) if k <= rounds]
     if done:
         last = done[-1]
         with round_layout(graph):
-            ranks = spark.read.parquet(_round_path(state_dir, last)).repartition(
+            ranks = spark.read.parquet(_numbered_round_path(state_dir, last)).repartition(
                 graph.partitions, "url"
             )
     else:
         last = 0
         ranks = seed(graph)
-        ranks.write.mode("overwrite").parquet(_round_path(state_dir, 0))
+        ranks.write.mode("overwrite").parquet(_numbered_round_path(state_dir, 0))
     if stop_after is not None and last >= stop_after:
         raise StoppedAfterRound(f"stopped after round {last}")
 
     def save(k: int, r: DataFrame) -> None:
-        r.write.mode("overwrite").parquet(_round_path(state_dir, k))
+        r.write.mode("overwrite").parquet(_numbered_round_path(state_dir, k))
         if stop_after is not None and k >= stop_after and k < rounds:
             raise StoppedAfterRound(f"stopped after round {k}")
 
     run_rounds(graph, ranks, rounds - last, start_round=last, on_round=save)
-    return spark.read.parquet(_round_path(state_dir, rounds))
+    final = f"{state_dir.rstrip('/')}/ranking/rounds={rounds}"
+    ranks = spark.read.parquet(_numbered_round_path(state_dir, rounds))
+    numbered.named(ranks, "url").write.mode("overwrite").parquet(final)
+    return spark.read.parquet(final)
 
 
 def continue_ranking(

@@ -141,6 +141,8 @@ def test_resumed_run_equals_uninterrupted(spark, scratch):
             jobs.rank_link_dump_resumable(lines, state, rounds=8, stop_after=stop)
     assert jobs.finished_rounds(spark, state) == list(range(0, 6))
     assert close(as_dict(jobs.rank_link_dump_resumable(lines, state, rounds=8)), ranks_after(pairs, 8))
+    # Rounds are saved by page number; only the final ranking spells the urls out.
+    assert dict(spark.read.parquet(f"{state}/numbered_ranks/round=00008").dtypes) == {"url": "bigint", "rank": "double"}
 
 
 def test_command_line_writes_ranking_and_summary(spark, dump_folder, scratch, capsys):
