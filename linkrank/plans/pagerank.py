@@ -169,6 +169,16 @@ def partitions_for(spark: SparkSession, links: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(links / LINKS_PER_PARTITION))
 
 
+def with_out_degrees(links: DataFrame, degrees: DataFrame, partitions: int) -> DataFrame:
+    """``src, dst, out_degree`` in ``partitions`` partitions hashed on ``src``; null sources drop out.
+
+    Each partition builds a hash table of its sources' degrees, no larger than
+    that of the first round's ranks, and streams its links through it unsorted.
+    """
+    counted = degrees.repartition(partitions, "src").hint("shuffle_hash")
+    return links.repartition(partitions, "src").join(counted, "src").select("src", "dst", "out_degree")
+
+
 def prepare_graph(
     links: DataFrame,
     layout: Layout = None,
@@ -224,11 +234,7 @@ def prepare_graph(
         # Every remaining source holds at most max_links_per_key links (or
         # the layout asked for no spreading), so this join is not skewed;
         # both sides share the final partitioning and the result is the layout.
-        edges = durable(
-            ordinary.repartition(partitions, "src").join(
-                degrees.repartition(partitions, "src"), "src"
-            ).select("src", "dst", "out_degree")
-        )
+        edges = durable(with_out_degrees(ordinary, degrees, partitions))
     pairs.unpersist()
     return RankGraph(edges, heavy_edges, heavy, degrees, partitions, kind, total)
 

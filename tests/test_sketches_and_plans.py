@@ -114,6 +114,19 @@ def test_spread_sources_join_through_salted_copies(spark, small):
     assert "Broadcast" not in plan
 
 
+def test_links_are_laid_out_unsorted(spark):
+    # Made-up links with null and empty pages and a link that comes twice.
+    rows = [("a", "b"), ("a", "b"), ("a", None), ("", "a"), (None, "a"), (None, None)]
+    links = spark.createDataFrame(rows, "src string, dst string")
+    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    with PR.partitioned_rounds(spark, 3):
+        laid_out = PR.with_out_degrees(links, degrees, 3)
+        plan = _executed(laid_out)
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan, plan
+    want = [("", "a", 1), ("a", "b", 3), ("a", "b", 3), ("a", None, 3)]
+    assert sorted(map(tuple, laid_out.collect()), key=str) == sorted(want, key=str)
+
+
 def test_plan_does_not_grow_with_rounds(spark, small):
     links, _ = small
     graph = PR.prepare_graph(links)
