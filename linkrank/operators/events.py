stream_current_links: deduplicate the links once, not for every batch

Symptom: Each batch of edits deduplicated the whole links table again, although the batch before had written every link once.
Evidence: With 2.96 million dump lines and four batches the query took 71 CPU s and planned 12 hash aggregates; a merging task of a later batch held up to 136 MB.
Fix: Only the caller's table, which the first batch starts from, is deduplicated; later versions are merged as they are.
Effect: at 1 GB of input CPU 1614 -> 1528 s, shuffle 4.58 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 489 -> 489 MB; at 6 GB of input CPU 20864 -> 13852 s, shuffle 28.14 -> 37.04 GB, spill 13.23 -> 3.60 GB, read 32.23 -> 38.93 GB, longest task 653 -> 332 s, peak JVM execution memory of a task 2533 -> 2533 MB; with hot keys, at 1 GB of input CPU 1543 -> 1440 s, shuffle 4.58 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 489 -> 489 MB.

@@ -104,14 +104,16 @@ def latest_edits(counted: DataFrame) -> DataFrame:
     return best.select("src", "dst", "last.event_time", "last.event_id", "last.op")
 
 
-def apply_edits(links: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_edits(links: DataFrame, latest: DataFrame, deduplicate: bool = True) -> DataFrame:
     """The current links: the dump's links with each pair's winning edit applied.
 
     The result holds each pair once (both sides have one row per pair), so it
     can be ranked without deduplicating it again.  One outer join reads each
-    side once.
+    side once.  Pass ``deduplicate=False`` only for links known to be distinct,
+    such as an earlier result of this function.
     """
-    edited = distinct_links(links).join(latest.select("src", "dst", "op"), ["src", "dst"], "full_outer")
+    pairs = distinct_links(links) if deduplicate else links.select("src", "dst")
+    edited = pairs.join(latest.select("src", "dst", "op"), ["src", "dst"], "full_outer")
     return edited.where(F.coalesce("op", F.lit("add")) == "add").select("src", "dst")
 
 

@@ -167,6 +167,20 @@ def test_every_batch_is_ranked(spark, scratch, frames):
     assert close(as_dict(LF.read_ranking(spark, ranking)), ranks_after(CURRENT, 3))
 
 
+def test_only_the_first_version_of_the_links_is_deduplicated(spark, scratch, monkeypatch):
+    # Made-up links: two come twice, one of them without a source.
+    dump = spark.createDataFrame([*DUMP, DUMP[0], (None, "<a>"), (None, "<a>")], "src string, dst string")
+    path, links, ck = scratch("feed"), scratch("links"), scratch("ck")
+    calls, distinct = [], EV.distinct_links
+    monkeypatch.setattr(EV, "distinct_links", lambda rows: calls.append(1) or distinct(rows))
+    for i, chunk in enumerate([range(0, 4), range(4, 9), range(9, len(EVENTS))]):
+        spark.createDataFrame([EVENTS[j] for j in chunk], SCHEMA).coalesce(1).write.parquet(f"{path}/f={i}")
+        LF.merge_into_links(LF.read_feed(spark, path), dump, links, ck).awaitTermination()
+    assert len(calls) == 1
+    got = [tuple(r) for r in LF.read_links(spark, links).collect()]
+    assert sorted(got, key=str) == sorted([*CURRENT, (None, "<a>")], key=str)
+
+
 def test_days_are_utc_in_any_session(spark, scratch):
     path, out, ck = scratch("feed"), scratch("daily"), scratch("ck")
     zone = spark.conf.get("spark.sql.session.timeZone")
